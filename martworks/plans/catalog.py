@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martworks.operators import conform, enrich, gates, marts
+from martworks.operators import conform, enrich, gates, ledger, marts, reports
 from martworks.plans.batch import SalesBatch
 from martworks.sources.tables import load_tables
 
@@ -147,3 +147,146 @@ def sales_team_incentive(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def partition_total(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.partition_total(batch_of(spark, base_dir).known)
+
+
+# Reports ------------------------------------------------------------------------
+
+
+def top_customers_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    b = batch_of(spark, base_dir)
+    return reports.top_customers_per_month(marts.customer_monthly_sales(b.known, b.dims))
+
+
+def customer_lifetime_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    b = batch_of(spark, base_dir)
+    return reports.customer_lifetime_summary(b.known, b.dims)
+
+
+def customer_rfm_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.customer_rfm_segments(batch_of(spark, base_dir).known)
+
+
+def customer_running_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.customer_running_spend(batch_of(spark, base_dir).known)
+
+
+def new_vs_returning_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.new_vs_returning_customers(batch_of(spark, base_dir).known)
+
+
+def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    b = batch_of(spark, base_dir)
+    return reports.cohort_retention(b.known, b.tables.shoppers)
+
+
+def inactive_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    b = batch_of(spark, base_dir)
+    return reports.inactive_customers(b.tables.shoppers, b.known)
+
+
+def store_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.store_monthly_sales(batch_of(spark, base_dir).known)
+
+
+def store_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.store_daily_sales(batch_of(spark, base_dir).known)
+
+
+def store_month_over_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.store_month_over_month(reports.store_monthly_sales(batch_of(spark, base_dir).known))
+
+
+def sales_rollup_store_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.sales_rollup_store_month(batch_of(spark, base_dir).known)
+
+
+def store_month_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.store_month_pivot(batch_of(spark, base_dir).known)
+
+
+def returns_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.returns_report(batch_of(spark, base_dir).known)
+
+
+def stores_without_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    b = batch_of(spark, base_dir)
+    return reports.stores_without_sales(b.tables.shops, b.known)
+
+
+def seller_store_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.seller_store_conflicts(batch_of(spark, base_dir).known)
+
+
+def seller_win_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    b = batch_of(spark, base_dir)
+    return reports.seller_win_streaks(marts.salesperson_monthly_sales(b.known, b.dims))
+
+
+def manager_team_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    b = batch_of(spark, base_dir)
+    return reports.manager_team_sales(b.known, b.tables.sellers)
+
+
+def product_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    b = batch_of(spark, base_dir)
+    return reports.product_monthly_sales(b.known, b.tables.products)
+
+
+def payment_mode_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.payment_mode_mix(batch_of(spark, base_dir).known)
+
+
+def late_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.late_sales_report(batch_of(spark, base_dir).known)
+
+
+def file_arrival_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.file_arrival_lag(batch_of(spark, base_dir).fact)
+
+
+def price_vs_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    b = batch_of(spark, base_dir)
+    return reports.price_vs_catalog(b.fact, b.tables.products)
+
+
+def dimension_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row, NULL-key and duplicate-key counts of the four dimensions, read whole."""
+    t = load_tables(spark, base_dir)
+    return reports.dimension_load(
+        {
+            "shoppers": (t.shoppers, "customer_id"),
+            "shops": (t.shops, "id"),
+            "sellers": (t.sellers, "id"),
+            "products": (t.products, "id"),
+        }
+    )
+
+
+# Ledger ---------------------------------------------------------------------------
+
+
+def ledger_current_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ledger.ledger_current_state(load_tables(spark, base_dir).load_audit)
+
+
+def audit_unfinished_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return ledger.audit_unfinished_files(t.landing_files, t.load_audit)
+
+
+def pending_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return ledger.pending_files(t.landing_files, t.load_audit)
+
+
+def audit_open_run(spark: SparkSession, base_dir: str, run_time=None) -> DataFrame:
+    """New 'A' entries for the objects a run is about to load."""
+    t = load_tables(spark, base_dir)
+    return ledger.audit_open_run(ledger.pending_files(t.landing_files, t.load_audit), t.load_audit, run_time)
+
+
+def audit_close_run(spark: SparkSession, base_dir: str, run_time=None, close_time=None) -> DataFrame:
+    """The ledger after a run opened and then closed entries for its pending objects."""
+    t = load_tables(spark, base_dir)
+    opened = ledger.audit_open_run(ledger.pending_files(t.landing_files, t.load_audit), t.load_audit, run_time)
+    return ledger.audit_close_run(t.load_audit, opened, close_time)
