@@ -115,3 +115,56 @@ def quarantine_rejects(files: DataFrame) -> DataFrame:
         .where(F.col("verdict") != ACCEPTED)
         .select("path", F.col("verdict").alias("reason"), "missing_columns")
     )
+
+
+# Reference SQL (DuckDB) of the gates over the landing listing.
+_MANDATORY_LIST = "['customer_id', 'store_id', 'product_name', 'sales_date', 'sales_person_id', 'price', 'quantity', 'total_cost']"
+
+FILE_MANIFEST_SQL = """
+SELECT path,
+       substring(path, 1, length(path) - length(split_part(path, '/', -1)) - 1) AS folder,
+       split_part(path, '/', -1) AS file_name,
+       CASE WHEN contains(split_part(path, '/', -1), '.') THEN split_part(split_part(path, '/', -1), '.', -1) ELSE '' END AS suffix,
+       size_bytes, modified_at
+FROM landing_files
+"""
+
+FILE_FORMAT_GATE_SQL = "SELECT path, ends_with(path, '.csv') AS is_csv FROM landing_files"
+
+CSV_HEADER_SCAN_SQL = """
+SELECT path, coalesce(header, []::VARCHAR[]) AS header, CAST(len(coalesce(header, []::VARCHAR[])) AS INTEGER) AS column_count
+FROM landing_files WHERE ends_with(path, '.csv')
+"""
+
+MANDATORY_COLUMN_GATE_SQL = f"""
+WITH m AS (
+  SELECT path, list_sort(list_filter({_MANDATORY_LIST}, lambda x: NOT list_contains(coalesce(header, []::VARCHAR[]), x))) AS missing
+  FROM landing_files WHERE ends_with(path, '.csv')
+)
+SELECT path, len(missing) = 0 AS accepted, missing AS missing_columns FROM m
+"""
+
+QUARANTINE_REJECTS_SQL = f"""
+WITH m AS (
+  SELECT path, ends_with(path, '.csv') AS csv,
+         list_sort(list_filter({_MANDATORY_LIST}, lambda x: NOT list_contains(coalesce(header, []::VARCHAR[]), x))) AS missing
+  FROM landing_files
+)
+SELECT path, CASE WHEN NOT csv THEN 'wrong_format' ELSE 'missing_columns' END AS reason,
+       CASE WHEN NOT csv THEN []::VARCHAR[] ELSE missing END AS missing_columns
+FROM m WHERE NOT csv OR len(missing) > 0
+"""
+
+SCHEMA_DRIFT_REPORT_SQL = f"""
+WITH h AS (SELECT path, coalesce(header, []::VARCHAR[]) AS header FROM landing_files WHERE ends_with(path, '.csv')),
+m AS (
+  SELECT path, header,
+         list_sort(list_filter({_MANDATORY_LIST}, lambda x: NOT list_contains(header, x))) AS missing,
+         list_sort(list_distinct(list_filter(header, lambda x: NOT list_contains({_MANDATORY_LIST}, x)))) AS extra,
+         list_filter(header, lambda x: list_contains({_MANDATORY_LIST}, x)) AS named
+  FROM h
+)
+SELECT path, missing, extra,
+       len(missing) = 0 AND list_filter(named, lambda x, i: list_position(named, x) = i) <> {_MANDATORY_LIST} AS reordered
+FROM m
+"""
