@@ -200,3 +200,58 @@ GROUP BY ALL
 HAVING count(*) > 1
 """
 )
+
+
+def resent_file_detection(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Base names held by several landed objects, and whether the copies are identical.
+
+    Every copy is compared with the group's first path (smallest): headers
+    must be equal and each of its lines must equal the reference line with
+    the same line_no (NULL equals NULL), with equal line counts on both sides.
+    Only the lines of re-sent objects take part in the comparison join.
+    """
+    groups = (
+        files.groupBy("file_name")
+        .agg(F.array_sort(F.collect_list("path")).alias("paths"), F.count(F.lit(1)).cast("int").alias("copies"))
+        .where(F.col("copies") >= 2)
+    )
+    members = (
+        files.join(groups.select("file_name", F.col("paths")[0].alias("ref_path")), "file_name")
+        .select("file_name", "path", "ref_path", "header")
+    )
+    members = broadcast_if_bounded(members, MANIFEST_BROADCAST_ROWS)
+    cells = [c for c in lines.columns if c not in LINE_KEY]
+    member_lines = lines.join(members.select("path", "file_name", "ref_path"), "path")
+    ref = member_lines.where(F.col("path") == F.col("ref_path")).select(
+        "file_name", "line_no", *[F.col(c).alias("ref_" + c) for c in cells]
+    )
+    others = member_lines.where(F.col("path") != F.col("ref_path"))
+    same = F.lit(True)
+    for c in cells:
+        same = same & F.col(c).eqNullSafe(F.col("ref_" + c))
+    matched = (
+        others.join(ref, ["file_name", "line_no"], "left")
+        .groupBy("path")
+        .agg(F.count(F.lit(1)).alias("_lines"), F.count(F.when(same, 1)).alias("_matched"))
+    )
+    ref_counts = ref.groupBy("file_name").agg(F.count(F.lit(1)).alias("_ref_lines"))
+    ref_headers = members.where(F.col("path") == F.col("ref_path")).select(
+        "file_name", F.col("header").alias("_ref_header")
+    )
+    verdict = (
+        members.where(F.col("path") != F.col("ref_path"))
+        .join(ref_headers, "file_name")
+        .join(ref_counts, "file_name", "left")
+        .join(matched, "path", "left")
+        .select(
+            "file_name",
+            (
+                F.col("header").eqNullSafe(F.col("_ref_header"))
+                & (F.coalesce("_lines", F.lit(0)) == F.coalesce("_ref_lines", F.lit(0)))
+                & (F.coalesce("_matched", F.lit(0)) == F.coalesce("_lines", F.lit(0)))
+            ).alias("_same"),
+        )
+        .groupBy("file_name")
+        .agg(F.bool_and("_same").alias("identical"))
+    )
+    return groups.join(verdict, "file_name").select("file_name", "paths", "copies", "identical")

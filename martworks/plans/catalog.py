@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martworks.operators import conform, enrich, gates, ledger, marts, reports
+from martworks.operators import baskets, conform, enrich, gates, graphs, ledger, marts, reports, sketches
 from martworks.plans.batch import SalesBatch
 from martworks.sources.tables import load_tables
 
@@ -290,3 +290,43 @@ def audit_close_run(spark: SparkSession, base_dir: str, run_time=None, close_tim
     t = load_tables(spark, base_dir)
     opened = ledger.audit_open_run(ledger.pending_files(t.landing_files, t.load_audit), t.load_audit, run_time)
     return ledger.audit_close_run(t.load_audit, opened, close_time)
+
+
+# Sketches, graphs and baskets ------------------------------------------------------
+
+
+def approx_distinct_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_distinct_customers(batch_of(spark, base_dir).known)
+
+
+def approx_cost_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_cost_quantiles(batch_of(spark, base_dir).known)
+
+
+def heavy_hitter_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.heavy_hitter_customers(batch_of(spark, base_dir).fact)
+
+
+def stratified_sales_sample(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return sketches.stratified_sales_sample(batch_of(spark, base_dir).known, fraction, seed)
+
+
+def reporting_chain(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graphs.reporting_chain(load_tables(spark, base_dir).sellers)
+
+
+def customer_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graphs.customer_duplicate_groups(load_tables(spark, base_dir).shoppers)
+
+
+def frequent_product_sets(spark: SparkSession, base_dir: str, min_support: float = baskets.MIN_SUPPORT) -> DataFrame:
+    return baskets.frequent_product_sets(batch_of(spark, base_dir).known, min_support)
+
+
+def product_affinity_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.product_affinity_pairs(batch_of(spark, base_dir).known)
+
+
+def resent_file_detection(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return conform.resent_file_detection(t.landed_sales, t.landing_files)
