@@ -7,10 +7,16 @@ unevaluated. They are the entry points a scheduler or notebook calls.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martworks.operators import baskets, conform, enrich, gates, graphs, ledger, marts, reports, sketches
+from martworks.plans import load_run, merge, publish
 from martworks.plans.batch import SalesBatch
+from martworks.session import new_work_dir
+from martworks.sources import sinks
 from martworks.sources.tables import load_tables
 
 
@@ -330,3 +336,86 @@ def product_affinity_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 def resent_file_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     t = load_tables(spark, base_dir)
     return conform.resent_file_detection(t.landed_sales, t.landing_files)
+
+
+# Loads and publishing (outputs go under the shared checkpoint folder) --------------
+
+
+def _run_id(prefix: str = "run") -> str:
+    return f"{prefix}-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+def batch_load_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load every landed object end to end; one verdict row per object."""
+    out_root = new_work_dir(spark, "batch_load_run")
+    return load_run.batch_load_run(
+        load_tables(spark, base_dir),
+        out_root,
+        _run_id(),
+        jdbc_url=sinks.embedded_database_url(f"marts_{uuid.uuid4().hex}"),
+    )
+
+
+def resume_interrupted_run(spark: SparkSession, base_dir: str, stop_after: str = "sales_team_detail") -> DataFrame:
+    """Stop a load after one of its writes, restart it with the same run id, count each output."""
+    out_root = new_work_dir(spark, "resume_interrupted_run")
+    tables = load_tables(spark, base_dir)
+    run_id = _run_id()
+    url = sinks.embedded_database_url(f"marts_{uuid.uuid4().hex}")
+    try:
+        load_run.batch_load_run(tables, out_root, run_id, jdbc_url=url, stop_after=stop_after)
+    except load_run.RunInterrupted:
+        pass
+    load_run.batch_load_run(tables, out_root, run_id, jdbc_url=url)
+    return load_run.run_output_counts(spark, out_root, run_id)
+
+
+def detail_marts_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    return publish.detail_marts_publish(batch_of(spark, base_dir), new_work_dir(spark, "detail_marts_publish"))
+
+
+def partitioned_team_detail(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "partitioned_team_detail")
+    return publish.partitioned_team_detail(batch_of(spark, base_dir), f"{out}/sales_team_detail_partitioned")
+
+
+def team_detail_for_month_store(spark: SparkSession, base_dir: str, month: str = "2024-03", store_id=None) -> DataFrame:
+    """One month and store of the partitioned sales-team detail (default: the month's busiest store)."""
+    batch = batch_of(spark, base_dir)
+    out = new_work_dir(spark, "team_detail_for_month_store")
+    path = f"{out}/sales_team_detail_partitioned"
+    publish.partitioned_team_detail(batch, path)
+    if store_id is None:
+        store_id = publish.busiest_store(batch, month)
+    return publish.team_detail_for_month_store(spark, path, month, store_id)
+
+
+def archive_processed(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "archive_processed")
+    return publish.archive_processed(batch_of(spark, base_dir), f"{out}/archive", _run_id())
+
+
+def customer_mart_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "customer_mart_publish")
+    url = sinks.embedded_database_url(f"marts_{uuid.uuid4().hex}")
+    return publish.customer_mart_publish(batch_of(spark, base_dir), out, _run_id(), url)
+
+
+def sales_team_mart_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "sales_team_mart_publish")
+    url = sinks.embedded_database_url(f"marts_{uuid.uuid4().hex}")
+    return publish.sales_team_mart_publish(batch_of(spark, base_dir), out, _run_id(), url)
+
+
+def snapshot_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    return publish.snapshot_publish(batch_of(spark, base_dir), new_work_dir(spark, "snapshot_publish"))
+
+
+def mart_database_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    url = sinks.embedded_database_url(f"marts_{uuid.uuid4().hex}")
+    return publish.mart_database_append(batch_of(spark, base_dir), url)
+
+
+def customer_mart_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cumulative customer-month totals merged run by run (runs = arrival days)."""
+    return merge.customer_mart_merge(load_tables(spark, base_dir), new_work_dir(spark, "customer_mart_merge"))
