@@ -24,5 +24,10 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven small."""
+    """Mark ``df`` for broadcast only when its row count is proven small.
+
+    A streaming frame cannot be counted up front; it is returned unchanged.
+    """
+    if df.isStreaming:
+        return df
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df

@@ -5,7 +5,8 @@ operator code; the tables are expected as views named after the Parquet
 tables. The test suite compares each job with its SQL.
 """
 
-from martworks.operators import conform, enrich, gates, ledger, marts, reports
+from martworks.operators import baskets, conform, enrich, gates, ledger, marts, reports
+from martworks.streaming import ingest
 
 on_enriched = enrich.on_enriched
 
@@ -57,4 +58,10 @@ REFERENCE_SQL = {
     "dimension_load": reports.DIMENSION_LOAD_SQL,
     "ledger_current_state": ledger.LEDGER_CURRENT_STATE_SQL,
     "audit_unfinished_files": ledger.AUDIT_UNFINISHED_FILES_SQL,
+    "product_affinity_pairs": on_enriched(baskets.PRODUCT_AFFINITY_PAIRS_SQL),
+    "incremental_file_ingest": conform.CONFORM_SALES_ROWS_SQL,
+    "stream_customer_month_totals": on_enriched(ingest.STREAM_CUSTOMER_MONTH_TOTALS_SQL),
+    "stream_store_daily_windows": on_enriched(ingest.STREAM_STORE_DAILY_WINDOWS_SQL),
+    "stream_reject_alerts": ingest.STREAM_REJECT_ALERTS_SQL,
+    "stream_ledger_events": ledger.LEDGER_CURRENT_STATE_SQL,
 }

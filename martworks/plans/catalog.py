@@ -16,6 +16,7 @@ from martworks.operators import baskets, conform, enrich, gates, graphs, ledger,
 from martworks.plans import load_run, merge, publish
 from martworks.plans.batch import SalesBatch
 from martworks.session import new_work_dir
+from martworks.streaming import ingest
 from martworks.sources import sinks
 from martworks.sources.tables import load_tables
 
@@ -419,3 +420,36 @@ def mart_database_append(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_mart_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cumulative customer-month totals merged run by run (runs = arrival days)."""
     return merge.customer_mart_merge(load_tables(spark, base_dir), new_work_dir(spark, "customer_mart_merge"))
+
+
+# Streaming (each job runs its stream to the end of the available input) --------------
+
+
+def _table_path(base_dir: str, name: str) -> str:
+    return f"{base_dir.rstrip('/')}/{name}.parquet"
+
+
+def incremental_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load landed objects as a stream of listing files; every fact line once."""
+    out = new_work_dir(spark, "incremental_file_ingest")
+    return ingest.incremental_file_ingest(spark, _table_path(base_dir, "landing_files"), load_tables(spark, base_dir), out)
+
+
+def stream_customer_month_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "stream_customer_month_totals")
+    return ingest.stream_customer_month_totals(spark, _table_path(base_dir, "landing_files"), load_tables(spark, base_dir), out)
+
+
+def stream_store_daily_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "stream_store_daily_windows")
+    return ingest.stream_store_daily_windows(spark, _table_path(base_dir, "landing_files"), load_tables(spark, base_dir), out)
+
+
+def stream_reject_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "stream_reject_alerts")
+    return ingest.stream_reject_alerts(spark, _table_path(base_dir, "landing_files"), out)
+
+
+def stream_ledger_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "stream_ledger_events")
+    return ingest.stream_ledger_events(spark, _table_path(base_dir, "load_audit"), out)
