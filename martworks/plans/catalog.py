@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martworks.operators import baskets, conform, enrich, gates, graphs, ledger, marts, reports, sketches
+from martworks.operators import baskets, conform, enrich, gates, graphs, ledger, marts, models, reports, sketches
 from martworks.plans import load_run, merge, publish
 from martworks.plans.batch import SalesBatch
 from martworks.session import new_work_dir
@@ -453,3 +453,18 @@ def stream_reject_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_ledger_events(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_work_dir(spark, "stream_ledger_events")
     return ingest.stream_ledger_events(spark, _table_path(base_dir, "load_audit"), out)
+
+
+# Models -------------------------------------------------------------------------------
+
+
+def customer_spend_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.customer_spend_segments(batch_of(spark, base_dir).known)
+
+
+def monthly_sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.monthly_sales_forecast(reports.store_monthly_sales(batch_of(spark, base_dir).known))
+
+
+def customer_churn_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.customer_churn_risk(batch_of(spark, base_dir).known)
