@@ -118,7 +118,9 @@ def jdbc_append(
         conn = _connection(spark, url, properties)
         try:
             if _table_exists(conn, table):
-                stmt = conn.prepareStatement(f"DELETE FROM {table} WHERE run_id = ?")
+                dialect = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+                column = dialect.quoteIdentifier("run_id")
+                stmt = conn.prepareStatement(f"DELETE FROM {table} WHERE {column} = ?")
                 stmt.setString(1, run_id)
                 stmt.executeUpdate()
                 if not conn.getAutoCommit():
@@ -127,6 +129,10 @@ def jdbc_append(
             conn.close()
     writer_df = df if num_partitions is None else df.coalesce(num_partitions)
     options = {"batchsize": str(batch_size), **{k: str(v) for k, v in (properties or {}).items()}}
+    if run_id is not None:
+        # A bounded text type keeps the run id comparable in every database
+        # (some map unbounded strings to CLOB, which cannot be compared).
+        options.setdefault("createTableColumnTypes", "run_id VARCHAR(128)")
     writer_df.write.mode("append").options(**options).jdbc(url, table)
 
 
