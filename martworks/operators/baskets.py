@@ -133,6 +133,8 @@ def item_cooccurrence(basket_items: DataFrame, min_baskets: int, block: int = CO
             F.filter(F.transform("items", lambda i: literal[i]), lambda j: j.isNotNull()).alias("_js")
         )
     else:
+        ensure_checkpoint_dir(spark)
+        # Basket ids are fixed once (checkpoint), so every use of them agrees.
         numbered = basket_items.select(F.monotonically_increasing_id().alias("_b"), "items").checkpoint()
         coded = (
             numbered.select("_b", F.explode("items").alias("item"))

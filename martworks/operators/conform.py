@@ -19,7 +19,7 @@ from martworks.functions.cells import (
     parse_whole_cell,
 )
 from martworks.operators.gates import accepted_objects, extra_names
-from martworks.operators.sizing import MANIFEST_BROADCAST_ROWS, broadcast_if_bounded
+from martworks.operators.sizing import MANIFEST_BROADCAST_ROWS, broadcast_if_bounded, spread_if_underpartitioned
 
 # Raw cells checked by type and the parser each one goes through.
 TYPED_CELL_PARSERS = {
@@ -47,7 +47,7 @@ def accepted_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
         F.size(extra_names()).alias("extra_count"),
         F.col("modified_at").alias("file_modified_at"),
     )
-    return lines.join(broadcast_if_bounded(accepted, MANIFEST_BROADCAST_ROWS), "path")
+    return spread_if_underpartitioned(lines).join(broadcast_if_bounded(accepted, MANIFEST_BROADCAST_ROWS), "path")
 
 
 def folded_extras(lines: DataFrame):
@@ -255,3 +255,28 @@ def resent_file_detection(lines: DataFrame, files: DataFrame) -> DataFrame:
         .agg(F.bool_and("_same").alias("identical"))
     )
     return groups.join(verdict, "file_name").select("file_name", "paths", "copies", "identical")
+
+_BAD_CELL_CHECKS = {
+    "customer_id": "CASE WHEN regexp_full_match(trim({c}), '-?[0-9]+') THEN CAST(TRY_CAST(trim({c}) AS BIGINT) AS VARCHAR) END",
+    "store_id": "CASE WHEN regexp_full_match(trim({c}), '-?[0-9]+') THEN CAST(TRY_CAST(trim({c}) AS BIGINT) AS VARCHAR) END",
+    "sales_date": "CASE WHEN regexp_full_match(trim({c}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(TRY_CAST(trim({c}) AS DATE) AS VARCHAR) END",
+    "sales_person_id": "CASE WHEN regexp_full_match(trim({c}), '-?[0-9]+') THEN CAST(TRY_CAST(trim({c}) AS BIGINT) AS VARCHAR) END",
+    "price": "CASE WHEN regexp_full_match(trim({c}), '-?[0-9]+(\\.[0-9]{{1,2}})?') THEN CAST(TRY_CAST(trim({c}) AS DECIMAL(18,2)) AS VARCHAR) END",
+    "quantity": "CASE WHEN regexp_full_match(trim({c}), '-?[0-9]+') THEN CAST(TRY_CAST(trim({c}) AS INTEGER) AS VARCHAR) END",
+    "total_cost": "CASE WHEN regexp_full_match(trim({c}), '-?[0-9]+(\\.[0-9]{{1,2}})?') THEN CAST(TRY_CAST(trim({c}) AS DECIMAL(18,2)) AS VARCHAR) END",
+}
+
+BAD_VALUE_COUNTS_SQL = (
+    "WITH "
+    + CONFORMED_FACT_CTES
+    + ", raw AS (SELECT l.* FROM landed_sales l JOIN accepted a ON l.path = a.path), cells AS ("
+    + " UNION ALL ".join(
+        f"SELECT path, '{name}' AS column_name, {name} AS cell, {check.format(c=name)} AS parsed FROM raw"
+        for name, check in _BAD_CELL_CHECKS.items()
+    )
+    + """)
+SELECT path, column_name, count(*) AS bad_cells, min(cell) AS example
+FROM cells WHERE cell IS NOT NULL AND trim(cell) <> '' AND parsed IS NULL
+GROUP BY path, column_name
+"""
+)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martworks.operators.sizing import broadcast_if_bounded
+from martworks.operators.sizing import DIMENSION_BROADCAST_ROWS, broadcast_if_bounded, row_counts_at_most
 
 
 @dataclass(frozen=True)
@@ -62,11 +62,16 @@ def seller_dimension(sellers: DataFrame) -> DataFrame:
 
 
 def dimensions(shoppers: DataFrame, shops: DataFrame, sellers: DataFrame) -> Dimensions:
-    """Project the dimensions once; stores and sellers are broadcast when proven small."""
+    """Project the dimensions once; stores and sellers are broadcast when proven small.
+
+    Both size checks run as one bounded job.
+    """
+    stores, team = store_dimension(shops), seller_dimension(sellers)
+    small = row_counts_at_most({"stores": stores, "sellers": team}, DIMENSION_BROADCAST_ROWS)
     return Dimensions(
         customers=customer_dimension(shoppers),
-        stores=broadcast_if_bounded(store_dimension(shops)),
-        sellers=broadcast_if_bounded(seller_dimension(sellers)),
+        stores=F.broadcast(stores) if small["stores"] else stores,
+        sellers=F.broadcast(team) if small["sellers"] else team,
     )
 
 

@@ -20,6 +20,7 @@ REFERENCE_SQL = {
     "fold_extra_columns": conform.FOLD_EXTRA_COLUMNS_SQL,
     "conform_sales_rows": conform.CONFORM_SALES_ROWS_SQL,
     "exact_duplicate_lines": conform.EXACT_DUPLICATE_LINES_SQL,
+    "bad_value_counts": conform.BAD_VALUE_COUNTS_SQL,
     "cost_mismatch_lines": conform.COST_MISMATCH_LINES_SQL,
     "join_customer": enrich.JOIN_CUSTOMER_SQL,
     "join_store": enrich.JOIN_STORE_SQL,

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martworks.functions.cells import month_key
 from martworks.operators.conform import conform_lines
@@ -43,7 +42,3 @@ class SalesBatch:
         """Known lines widened with every dimension attribute and the month key."""
         return enrich(self.fact, self.dims).withColumn("sales_month", month_key("sales_date"))
 
-
-def file_arrival_date(col: str = "file_modified_at"):
-    """UTC calendar day a landed object arrived on."""
-    return F.to_date(F.col(col))
