@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,9 +17,8 @@ TABLE_NAMES = (
 )
 
 
-@dataclass(frozen=True)
 class SalesTables:
-    """DataFrames of one location.
+    """DataFrames of one location, bound on first use.
 
     landing_files: one row per landed object (path, file_name, size_bytes,
         modified_at, header).
@@ -27,19 +26,36 @@ class SalesTables:
     shoppers, shops, sellers, products: customer, store, sales-team and
         product dimensions.
     load_audit: the load ledger.
+
+    Frames can be given directly, or produced by ``loader(name)`` the first
+    time a job asks for them, so a job only binds the tables it reads.
     """
 
-    landing_files: DataFrame
-    landed_sales: DataFrame
-    shoppers: DataFrame
-    shops: DataFrame
-    sellers: DataFrame
-    products: DataFrame | None = None
-    load_audit: DataFrame | None = None
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **frames: DataFrame):
+        unknown = set(frames) - set(TABLE_NAMES)
+        if unknown:
+            raise ValueError(f"unknown tables: {sorted(unknown)}")
+        self._loader = loader
+        self._frames = {k: v for k, v in frames.items() if v is not None}
+
+    def _get(self, name: str) -> DataFrame | None:
+        if name not in self._frames:
+            if self._loader is None:
+                return None
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
+
+    landing_files = property(lambda self: self._get("landing_files"))
+    landed_sales = property(lambda self: self._get("landed_sales"))
+    shoppers = property(lambda self: self._get("shoppers"))
+    shops = property(lambda self: self._get("shops"))
+    sellers = property(lambda self: self._get("sellers"))
+    products = property(lambda self: self._get("products"))
+    load_audit = property(lambda self: self._get("load_audit"))
 
     def with_files(self, landing_files: DataFrame) -> "SalesTables":
         """The same tables restricted to another set of landed objects."""
-        return replace(self, landing_files=landing_files)
+        return SalesTables(self._loader, **{**self._frames, "landing_files": landing_files})
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -48,5 +64,5 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def load_tables(spark: SparkSession, base_dir: str) -> SalesTables:
-    """Bind every table of a location (lazy: nothing is scanned yet)."""
-    return SalesTables(**{name: read_table(spark, base_dir, name) for name in TABLE_NAMES})
+    """Bind the tables of a location; each is read when a job first uses it."""
+    return SalesTables(lambda name: read_table(spark, base_dir, name))
