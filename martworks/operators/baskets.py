@@ -197,3 +197,32 @@ SELECT p.item_a, p.item_b, p.together, a.n AS baskets_a, c.n AS baskets_b,
 FROM pairs p JOIN singles a ON a.item = p.item_a JOIN singles c ON c.item = p.item_b, nb
 """
 )
+
+
+# Default minimum confidence of an association rule.
+MIN_CONFIDENCE = 0.2
+
+
+def product_association_rules(
+    known: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
+    """Rules "baskets with these products also hold that product", from the frequent sets.
+
+    antecedent -> consequent with confidence = baskets(antecedent + consequent)
+    / baskets(antecedent), lift = confidence / share of baskets holding the
+    consequent, and support = share of baskets holding both sides.
+    """
+    b = baskets(known).select("items").persist(StorageLevel.MEMORY_AND_DISK)
+    if b.isEmpty():
+        b.unpersist()
+        return known.sparkSession.createDataFrame(
+            [], "antecedent array<string>, consequent array<string>, confidence double, lift double, support double"
+        )
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(b)
+    return model.associationRules.select(
+        F.array_sort("antecedent").alias("antecedent"),
+        F.array_sort("consequent").alias("consequent"),
+        "confidence",
+        "lift",
+        "support",
+    )

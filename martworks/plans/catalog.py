@@ -468,3 +468,8 @@ def monthly_sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_churn_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.customer_churn_risk(batch_of(spark, base_dir).known)
+
+
+def product_association_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Association rules between products bought in the same basket."""
+    return baskets.product_association_rules(batch_of(spark, base_dir).known)

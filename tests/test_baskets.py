@@ -51,3 +51,25 @@ def test_pair_counts_with_item_blocks_and_joined_index(spark, monkeypatch):
     got = {(r.item_a, r.item_b): r.together for r in baskets.item_cooccurrence(df, 2, block=3).collect()}
     counts = Counter(p for (items,) in rows for p in itertools.combinations(sorted(set(items)), 2))
     assert got == {p: n for p, n in counts.items() if n >= 2}
+
+
+def test_association_rules_match_set_counts(spark, data_root):
+    known = SalesBatch(load_tables(spark, os.path.join(data_root, "sf0.001"))).known
+    bs = _baskets(known)
+    n = len(bs)
+
+    def count(items):
+        return sum(1 for b in bs if set(items) <= b)
+
+    rules = baskets.product_association_rules(known, min_support=0.02, min_confidence=0.1).collect()
+    assert rules
+    need = math.ceil(0.02 * n)
+    for r in rules:
+        both = count(r.antecedent + r.consequent)
+        ante = count(r.antecedent)
+        cons = count(r.consequent)
+        assert both >= need
+        assert abs(r.confidence - both / ante) < 1e-9
+        assert abs(r.support - both / n) < 1e-9
+        assert abs(r.lift - (both / ante) / (cons / n)) < 1e-9
+        assert r.confidence >= 0.1
