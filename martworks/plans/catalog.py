@@ -94,16 +94,19 @@ def cost_mismatch_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def join_customer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conformed lines whose customer is known, with the customer's name, address, pincode and phone."""
     t = load_tables(spark, base_dir)
     return enrich.join_customer(conform.conform_sales_rows(t.landed_sales, t.landing_files), t.shoppers)
 
 
 def join_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conformed lines whose store is known, with the store's address, pincode and manager."""
     t = load_tables(spark, base_dir)
     return enrich.join_store(conform.conform_sales_rows(t.landed_sales, t.landing_files), t.shops)
 
 
 def join_sales_team(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conformed lines whose salesperson is known, with the salesperson's attributes and manager."""
     t = load_tables(spark, base_dir)
     return enrich.join_sales_team(conform.conform_sales_rows(t.landed_sales, t.landing_files), t.sellers)
 
@@ -124,24 +127,29 @@ def orphan_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_detail_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row-level customer mart: every enriched sale with the customer's contact details."""
     return marts.customer_detail_mart(batch_of(spark, base_dir).enriched)
 
 
 def sales_team_detail_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row-level sales-team mart: every enriched sale with store, seller and manager attributes."""
     return marts.sales_team_detail_mart(batch_of(spark, base_dir).enriched)
 
 
 def customer_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summary mart: each customer's spend per month, with name, address and phone."""
     b = batch_of(spark, base_dir)
     return marts.customer_monthly_sales(b.known, b.dims)
 
 
 def salesperson_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each salesperson's sales per store and month."""
     b = batch_of(spark, base_dir)
     return marts.salesperson_monthly_sales(b.known, b.dims)
 
 
 def store_month_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Salespeople ranked by sales within each store and month (ties share a rank)."""
     b = batch_of(spark, base_dir)
     return marts.store_month_rank(marts.salesperson_monthly_sales(b.known, b.dims))
 
@@ -153,6 +161,7 @@ def sales_team_incentive(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def partition_total(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every enriched line with its customer's whole-month total."""
     return marts.partition_total(batch_of(spark, base_dir).known)
 
 
@@ -160,98 +169,120 @@ def partition_total(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_customers_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten biggest-spending customers of each month, ties at the boundary kept."""
     b = batch_of(spark, base_dir)
     return reports.top_customers_per_month(marts.customer_monthly_sales(b.known, b.dims))
 
 
 def customer_lifetime_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lifetime profile per buying customer: first and last sale, lines, months, stores, spend."""
     b = batch_of(spark, base_dir)
     return reports.customer_lifetime_summary(b.known, b.dims)
 
 
 def customer_rfm_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recency, frequency and spend scores (fifths of the customer base) per buying customer."""
     return reports.customer_rfm_segments(batch_of(spark, base_dir).known)
 
 
 def customer_running_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's spend per sale date with the running total of the calendar year."""
     return reports.customer_running_spend(batch_of(spark, base_dir).known)
 
 
 def new_vs_returning_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month: buyers, first-time buyers, returning buyers and first-timers' spend."""
     return reports.new_vs_returning_customers(batch_of(spark, base_dir).known)
 
 
 def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each joining-month cohort that buys in each month."""
     b = batch_of(spark, base_dir)
     return reports.cohort_retention(b.known, b.tables.shoppers)
 
 
 def inactive_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers in the dimension without any enriched sale in the batch."""
     b = batch_of(spark, base_dir)
     return reports.inactive_customers(b.tables.shoppers, b.known)
 
 
 def store_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines, distinct buyers and revenue per store and month."""
     return reports.store_monthly_sales(batch_of(spark, base_dir).known)
 
 
 def store_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines and revenue per store and sale date, with lines that arrived late."""
     return reports.store_daily_sales(batch_of(spark, base_dir).known)
 
 
 def store_month_over_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each store's monthly revenue next to the previous calendar month, with the change."""
     return reports.store_month_over_month(reports.store_monthly_sales(batch_of(spark, base_dir).known))
 
 
 def sales_rollup_store_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue by store and month, by store, and overall in one result (rollup)."""
     return reports.sales_rollup_store_month(batch_of(spark, base_dir).known)
 
 
 def store_month_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per store with revenue per quarter of 2023 and 2024 as columns."""
     return reports.store_month_pivot(batch_of(spark, base_dir).known)
 
 
 def returns_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Returned goods (negative quantities) per store and month."""
     return reports.returns_report(batch_of(spark, base_dir).known)
 
 
 def stores_without_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store and calendar months (from opening) without any enriched sale."""
     b = batch_of(spark, base_dir)
     return reports.stores_without_sales(b.tables.shops, b.known)
 
 
 def seller_store_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Salespeople selling in more than one store, with their main store."""
     return reports.seller_store_conflicts(batch_of(spark, base_dir).known)
 
 
 def seller_win_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months each seller was a store's top seller and the longest consecutive run."""
     b = batch_of(spark, base_dir)
     return reports.seller_win_streaks(marts.salesperson_monthly_sales(b.known, b.dims))
 
 
 def manager_team_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly sales of each manager's team (the manager and direct reports)."""
     b = batch_of(spark, base_dir)
     return reports.manager_team_sales(b.known, b.tables.sellers)
 
 
 def product_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units and revenue per normalised product name and month, flagged if catalogued."""
     b = batch_of(spark, base_dir)
     return reports.product_monthly_sales(b.known, b.tables.products)
 
 
 def payment_mode_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines, revenue and line share per payment mode and month."""
     return reports.payment_mode_mix(batch_of(spark, base_dir).known)
 
 
 def late_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales that arrived after their month had passed, by sale and arrival month."""
     return reports.late_sales_report(batch_of(spark, base_dir).known)
 
 
 def file_arrival_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many days after its newest sale each accepted object landed."""
     return reports.file_arrival_lag(batch_of(spark, base_dir).fact)
 
 
 def price_vs_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines whose unit price matches neither the current nor the old catalogue price."""
     b = batch_of(spark, base_dir)
     return reports.price_vs_catalog(b.fact, b.tables.products)
 
@@ -273,15 +304,18 @@ def dimension_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ledger_current_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current load state of every file named in the ledger."""
     return ledger.ledger_current_state(load_tables(spark, base_dir).load_audit)
 
 
 def audit_unfinished_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed files whose earlier load started but never finished."""
     t = load_tables(spark, base_dir)
     return ledger.audit_unfinished_files(t.landing_files, t.load_audit)
 
 
 def pending_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted files a new run must still load, with their failed attempts."""
     t = load_tables(spark, base_dir)
     return ledger.pending_files(t.landing_files, t.load_audit)
 
@@ -303,38 +337,47 @@ def audit_close_run(spark: SparkSession, base_dir: str, run_time=None, close_tim
 
 
 def approx_distinct_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct buyers per store and month (HyperLogLog)."""
     return sketches.approx_distinct_customers(batch_of(spark, base_dir).known)
 
 
 def approx_cost_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 of line amounts per store."""
     return sketches.approx_cost_quantiles(batch_of(spark, base_dir).known)
 
 
 def heavy_hitter_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers holding at least 1% of all sales lines."""
     return sketches.heavy_hitter_customers(batch_of(spark, base_dir).fact)
 
 
 def stratified_sales_sample(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Repeatable 1% sample of enriched lines from every store."""
     return sketches.stratified_sales_sample(batch_of(spark, base_dir).known, fraction, seed)
 
 
 def reporting_chain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each seller's management chain up to the top of the hierarchy."""
     return graphs.reporting_chain(load_tables(spark, base_dir).sellers)
 
 
 def customer_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer records of the same person, linked by phone or by name and pincode."""
     return graphs.customer_duplicate_groups(load_tables(spark, base_dir).shoppers)
 
 
 def frequent_product_sets(spark: SparkSession, base_dir: str, min_support: float = baskets.MIN_SUPPORT) -> DataFrame:
+    """Product sets bought together in at least a minimum share of baskets."""
     return baskets.frequent_product_sets(batch_of(spark, base_dir).known, min_support)
 
 
 def product_affinity_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product pairs sharing at least 20 baskets, with counts and lift."""
     return baskets.product_affinity_pairs(batch_of(spark, base_dir).known)
 
 
 def resent_file_detection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Base names held by several landed objects and whether the copies are identical."""
     t = load_tables(spark, base_dir)
     return conform.resent_file_detection(t.landed_sales, t.landing_files)
 
@@ -372,10 +415,12 @@ def resume_interrupted_run(spark: SparkSession, base_dir: str, stop_after: str =
 
 
 def detail_marts_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write both detail marts (sales-team detail also partitioned); return the sales-team detail."""
     return publish.detail_marts_publish(batch_of(spark, base_dir), new_work_dir(spark, "detail_marts_publish"))
 
 
 def partitioned_team_detail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the sales-team detail partitioned by month and store; summarise each partition."""
     out = new_work_dir(spark, "partitioned_team_detail")
     return publish.partitioned_team_detail(batch_of(spark, base_dir), f"{out}/sales_team_detail_partitioned")
 
@@ -392,27 +437,32 @@ def team_detail_for_month_store(spark: SparkSession, base_dir: str, month: str =
 
 
 def archive_processed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive the conformed lines under a run id; return the run's archived rows."""
     out = new_work_dir(spark, "archive_processed")
     return publish.archive_processed(batch_of(spark, base_dir), f"{out}/archive", _run_id())
 
 
 def customer_mart_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer monthly spend, snapshot under a run id and appended to the database."""
     out = new_work_dir(spark, "customer_mart_publish")
     url = sinks.embedded_database_url(f"marts_{uuid.uuid4().hex}")
     return publish.customer_mart_publish(batch_of(spark, base_dir), out, _run_id(), url)
 
 
 def sales_team_mart_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seller monthly sales with the incentive, snapshot under a run id and appended to the database."""
     out = new_work_dir(spark, "sales_team_mart_publish")
     url = sinks.embedded_database_url(f"marts_{uuid.uuid4().hex}")
     return publish.sales_team_mart_publish(batch_of(spark, base_dir), out, _run_id(), url)
 
 
 def snapshot_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish both summary marts under two run ids; count each run's rows read back."""
     return publish.snapshot_publish(batch_of(spark, base_dir), new_work_dir(spark, "snapshot_publish"))
 
 
 def mart_database_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append both summary marts to empty database tables; report rows and totals read back."""
     url = sinks.embedded_database_url(f"marts_{uuid.uuid4().hex}")
     return publish.mart_database_append(batch_of(spark, base_dir), url)
 
@@ -436,21 +486,25 @@ def incremental_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_customer_month_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer monthly spend kept current while objects stream in."""
     out = new_work_dir(spark, "stream_customer_month_totals")
     return ingest.stream_customer_month_totals(spark, _table_path(base_dir, "landing_files"), load_tables(spark, base_dir), out)
 
 
 def stream_store_daily_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily revenue per store over event time while objects stream in."""
     out = new_work_dir(spark, "stream_store_daily_windows")
     return ingest.stream_store_daily_windows(spark, _table_path(base_dir, "landing_files"), load_tables(spark, base_dir), out)
 
 
 def stream_reject_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One alert per rejected object as objects stream in."""
     out = new_work_dir(spark, "stream_reject_alerts")
     return ingest.stream_reject_alerts(spark, _table_path(base_dir, "landing_files"), out)
 
 
 def stream_ledger_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current load state per file from ledger entries read as a stream."""
     out = new_work_dir(spark, "stream_ledger_events")
     return ingest.stream_ledger_events(spark, _table_path(base_dir, "load_audit"), out)
 
@@ -459,14 +513,17 @@ def stream_ledger_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_spend_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Buying customers clustered by monthly spend, frequency and basket size."""
     return models.customer_spend_segments(batch_of(spark, base_dir).known)
 
 
 def monthly_sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next month's revenue per store from its monthly trend."""
     return models.monthly_sales_forecast(reports.store_monthly_sales(batch_of(spark, base_dir).known))
 
 
 def customer_churn_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each buying customer's risk of not buying within three months."""
     return models.customer_churn_risk(batch_of(spark, base_dir).known)
 
 
