@@ -1,8 +1,11 @@
 """Named jobs over one table location.
 
 Each function takes a session and the folder holding the Parquet tables
-(``<base_dir>/<table>.parquet``) and returns the job's result DataFrame,
-unevaluated. They are the entry points a scheduler or notebook calls.
+(``<base_dir>/<table>.parquet``) and returns the job's result DataFrame.
+Read-only jobs return an unevaluated plan; jobs that load, publish or
+stream perform their writes when called (under the shared checkpoint
+folder) and return a plan over what they wrote. They are the entry points
+a scheduler or notebook calls.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from martworks.sources.tables import load_tables
 
 
 def batch_of(spark: SparkSession, base_dir: str) -> SalesBatch:
+    """The batch of every landed object at ``base_dir``."""
     return SalesBatch(load_tables(spark, base_dir))
 
 
