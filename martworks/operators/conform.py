@@ -39,15 +39,23 @@ def extra_cell_columns(lines: DataFrame) -> list[str]:
     return sorted(c for c in lines.columns if c not in fixed)
 
 
-def accepted_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Raw lines of accepted objects with the object's header and arrival time."""
+def accepted_lines(lines: DataFrame, files: DataFrame, broadcast_listing: bool | None = None) -> DataFrame:
+    """Raw lines of accepted objects with the object's header and arrival time.
+
+    ``broadcast_listing`` is the caller's proven size verdict for the accepted
+    listing; when None, a bounded count decides.
+    """
     accepted = accepted_objects(files).select(
         "path",
         "header",
         F.size(extra_names()).alias("extra_count"),
         F.col("modified_at").alias("file_modified_at"),
     )
-    return spread_if_underpartitioned(lines).join(broadcast_if_bounded(accepted, MANIFEST_BROADCAST_ROWS), "path")
+    if broadcast_listing is None:
+        accepted = broadcast_if_bounded(accepted, MANIFEST_BROADCAST_ROWS)
+    elif broadcast_listing:
+        accepted = F.broadcast(accepted)
+    return spread_if_underpartitioned(lines).join(accepted, "path")
 
 
 def folded_extras(lines: DataFrame):
@@ -60,14 +68,14 @@ def folded_extras(lines: DataFrame):
     return F.when(F.col("extra_count") > 0, joined)
 
 
-def conform_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+def conform_lines(lines: DataFrame, files: DataFrame, broadcast_listing: bool | None = None) -> DataFrame:
     """Typed fact of accepted objects, plus the file arrival time and raw extras.
 
     Columns: the nine fact columns with path and line_no, then
     ``file_modified_at``, ``header`` and every raw extra cell (for reports
     that read a payment mode or coupon). Unused columns are pruned by Catalyst.
     """
-    raw = accepted_lines(lines, files)
+    raw = accepted_lines(lines, files, broadcast_listing)
     extras = extra_cell_columns(lines)
     return raw.select(
         "path",

@@ -61,13 +61,15 @@ def seller_dimension(sellers: DataFrame) -> DataFrame:
     )
 
 
-def dimensions(shoppers: DataFrame, shops: DataFrame, sellers: DataFrame) -> Dimensions:
+def dimensions(shoppers: DataFrame, shops: DataFrame, sellers: DataFrame, small: dict | None = None) -> Dimensions:
     """Project the dimensions once; stores and sellers are broadcast when proven small.
 
-    Both size checks run as one bounded job.
+    ``small`` holds the caller's size verdicts ("stores", "sellers"); when
+    absent, both size checks run as one bounded job.
     """
     stores, team = store_dimension(shops), seller_dimension(sellers)
-    small = row_counts_at_most({"stores": stores, "sellers": team}, DIMENSION_BROADCAST_ROWS)
+    if small is None:
+        small = row_counts_at_most({"stores": stores, "sellers": team}, DIMENSION_BROADCAST_ROWS)
     return Dimensions(
         customers=customer_dimension(shoppers),
         stores=F.broadcast(stores) if small["stores"] else stores,

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 
 from martworks.functions.cells import month_key
 from martworks.operators.conform import conform_lines
-from martworks.operators.enrich import Dimensions, dimensions, enrich, known_lines
+from martworks.operators.enrich import Dimensions, dimensions, enrich, known_lines, seller_dimension, store_dimension
+from martworks.operators.gates import accepted_objects
+from martworks.operators.sizing import DIMENSION_BROADCAST_ROWS, row_counts_at_most
 from martworks.sources.tables import SalesTables
 
 
@@ -23,14 +25,27 @@ class SalesBatch:
     def __init__(self, tables: SalesTables):
         self.tables = tables
 
+    @cached_property
+    def small_sides(self) -> dict:
+        """Proven-small verdicts for the accepted listing, stores and sellers (one bounded job)."""
+        t = self.tables
+        return row_counts_at_most(
+            {
+                "listing": accepted_objects(t.landing_files).select("path"),
+                "stores": store_dimension(t.shops),
+                "sellers": seller_dimension(t.sellers),
+            },
+            DIMENSION_BROADCAST_ROWS,
+        )
+
     @cached_property
     def fact(self) -> DataFrame:
         """Conformed lines of accepted objects (with file arrival time and raw extras)."""
-        return conform_lines(self.tables.landed_sales, self.tables.landing_files)
+        return conform_lines(self.tables.landed_sales, self.tables.landing_files, self.small_sides["listing"])
 
     @cached_property
     def dims(self) -> Dimensions:
-        return dimensions(self.tables.shoppers, self.tables.shops, self.tables.sellers)
+        return dimensions(self.tables.shoppers, self.tables.shops, self.tables.sellers, self.small_sides)
 
     @cached_property
     def known(self) -> DataFrame:
