@@ -96,14 +96,16 @@ def mixed_pieces(
     slot = F.explode(
         F.sequence(F.col("run") * SLOTS_PER_ROW, F.least("slots", (F.col("run") + 1) * SLOTS_PER_ROW) - 1)
     )
-    slots = runs.repartition("source", "run").withColumn("slot", slot)
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = runs.repartition(tasks, "source", "run").withColumn("slot", slot)
     passes = F.xxhash64(F.lit(seed), "source", F.expr("slot div blocks"))
     dealt = slots.select(
         F.col("source").alias("from_source"),
         permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), passes).alias("from_block"),
         permuted(F.col("slots_before") + F.col("slot"), F.col("all_slots"), F.lit(seed)).alias("deal"),
     )
-    taken = pieces.join(
+    # The slots grow with the corpus though the plan they come from is small: never a broadcast.
+    taken = pieces.hint("merge").join(
         dealt, F.col("source").eqNullSafe(F.col("from_source")) & (F.col("block") == F.col("from_block")), "left"
     )
     return taken.select(
