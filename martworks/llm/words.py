@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-SLICE_BYTES = 1 << 20
-BATCH_BYTES = 4 << 20
+SLICE_BYTES = 1 << 16
+BATCH_BYTES = 1 << 20
 SHINGLE = 5
 
 
