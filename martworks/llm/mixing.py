@@ -119,6 +119,30 @@ def mixed_pieces(
     )
 
 
+def mixed_documents(docs: DataFrame, targets: DataFrame) -> DataFrame:
+    """The documents as the mix takes them: a row for each time, with the text of the blocks taken then.
+
+    ``docs`` has ``source`` and ``text``. Where all of a document's blocks are
+    taken the text is whole. A document whose every block is left out goes; one
+    without words stays as it is.
+    """
+    held = docs.withColumn("_id", F.xxhash64(*docs.columns)).withColumn("_words", word_count("text"))
+    slim = held.where("_words > 0").select("_id", "source", F.col("_words").alias("words")).checkpoint()
+    again = Window.partitionBy("source", "document", "first_word").orderBy("shard", "place")
+    taken = mixed_pieces(slim, targets).where("shard is not null").withColumn("time", F.row_number().over(again))
+    copies = taken.groupBy("source", "document", "time").agg(
+        F.first("row._id").alias("_id"), F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("parts")
+    )
+    blank = r"[\x20\x09-\x0D]"
+    words = F.regexp_extract_all("text", F.lit(f"{blank}*{WORD}(?:{blank}+$)?"), F.lit(0))
+    picked = F.flatten(F.transform("parts", lambda p: F.slice("_split", p["first_word"] + 1, p["words"])))
+    whole = F.aggregate("parts", F.lit(0).cast("long"), lambda n, p: n + p["words"]) == F.col("_words")
+    texts = held.where("_words > 0").dropDuplicates(["_id"])
+    mixed = texts.join(copies.select("_id", "parts"), "_id").withColumn("_split", F.when(~whole, words))
+    mixed = mixed.withColumn("text", F.when(whole, F.col("text")).otherwise(F.array_join(picked, "")))
+    return mixed.select(*docs.columns).union(held.where("_words = 0").select(*docs.columns))
+
+
 def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes.
 
