@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType
 
 from martworks.llm.classes import linked_classes
+from martworks.llm.stored import stored
 from martworks.llm.words import mixed, packed_lists, shingles, with_text_columns, words_of
 from martworks.session import ensure_checkpoint_dir, new_work_dir
 from martworks.sources.tables import read_table
@@ -168,38 +169,33 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8, text: str = "text") -
     keyed = docs.sparkSession.read.parquet(folder)
     members = keyed.select("node", F.explode("keys").alias("key")).distinct()
     shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = members.join(shared, "key").select("key", "node", F.col("node").alias("class")).checkpoint()
-    grouped = members.select("node").distinct()
-    sets = keyed.select("node", "set").join(grouped, "node").dropDuplicates(["node"]).checkpoint()
-    links, turn = None, 0
+    members = stored(members.join(shared, "key").select("key", "node", F.col("node").alias("class")))
+    sets = stored(keyed.select("node", "set").join(members.select("node").distinct(), "node").dropDuplicates(["node"]))
+    turn = 0
     while True:
         order = F.xxhash64(F.lit(turn), "key", "node")
         hubs = members.groupBy("key").agg(F.min(F.struct(order.alias("o"), "node", "class")).alias("hub"))
-        pairs = (
+        pairs = stored(
             members.join(hubs, "key")
             .where("class != hub.class")
-            .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
-            .distinct()
-            .checkpoint()
+            .select(
+                F.least("node", "hub.node").alias("a"),
+                F.greatest("node", "hub.node").alias("b"),
+                F.struct("class", F.col("hub.class").alias("hub")).alias("classes"),
+            )
+            .dropDuplicates(["a", "b"])
         )
-        if pairs.isEmpty():
+        found = similar(pairs.select("a", "b"), sets, idf, least).join(pairs, ["a", "b"])
+        links = stored(found.select(F.col("classes.class").alias("a"), F.col("classes.hub").alias("b")).distinct())
+        if links.isEmpty():
             break
-        found = similar(pairs, sets, idf, least).select("a", "b").checkpoint()
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        classes = linked_classes(links)
-        members = (
-            members.drop("class")
-            .join(classes.withColumnRenamed("item", "node"), "node", "left")
-            .select("key", "node", F.coalesce("class", "node").alias("class"))
-            .checkpoint()
+        merged = linked_classes(links).select(F.col("item").alias("class"), F.col("class").alias("merged"))
+        members = stored(
+            members.join(merged, "class", "left").select("key", "node", F.coalesce("merged", "class").alias("class"))
         )
         turn += 1
+    named = members.select(F.col("node").alias("_item"), F.col("class").alias("_class")).distinct()
     rows = docs.select(*(c for c in docs.columns if c not in (text, "class")), node.alias("class"))
-    if links is None:
-        return rows
-    named = classes.select(F.col("item").alias("_item"), F.col("class").alias("_class"))
     return rows.join(named, F.col("class") == F.col("_item"), "left").select(
         *(c for c in rows.columns if c != "class"), F.coalesce("_class", "class").alias("class")
     )
