@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,8 @@ from martworks.session import new_work_dir
 from martworks.sources.tables import read_table
 
 END_ID = 1
-CACHED_PARTS = 400_000
+CACHED_PARTS = 1_000_000
+UNEVEN = re.compile(r"\s\s|\0|^\s|\s$")
 BATCH_DOCS = 256
 BROADCAST_ROWS = 100_000
 PIECE = ("start", "length", "doc_tokens", "sequence_id", "offset", "ids")
@@ -41,24 +43,35 @@ class PartEncoder:
         self.known: dict[str, bytes] = {}
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
 
+    def parts(self, text: str) -> list[str]:
+        """The text cut where the split rule cuts in any case; a part without a blank before it begins with a NUL.
+
+        Where white space stands alone that is before each blank and around each
+        line break, else before blanks that a word follows.
+        """
+        if UNEVEN.search(text):
+            return re.split(r" (?=[^\s\0])", "\0" + text)
+        return ("\0" + text.replace("\n", " \0\n \0")).split(" ")
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, ``width`` bytes each, with the end id."""
         if len(self.known) > CACHED_PARTS:
             self.known = {}
-        split = []
-        for text in texts:
-            parts = (" " + text).split(" ")[1:]
-            if "" in parts or any(map(str.isspace, {p[0] for p in parts})):
-                parts = re.split(r" (?=\S)", text)
-            split.append([parts[0] + "\0", *parts[1:]])  # the first has no blank before it
+        split = [self.parts(text) for text in texts]
         new = list({p for parts in split for p in parts} - self.known.keys())
-        plain = [p[:-1] if p.endswith("\0") else " " + p for p in new]
-        for p, e in zip(new, self.tokenizer.encode_batch(plain, add_special_tokens=False), strict=True):
+        plain = [p[1:] if p[:1] == "\0" else " " + p for p in new]
+        for p, e in zip(new, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False), strict=True):
             self.known[p] = np.array(e.ids, f"<u{self.width}").tobytes()
         end = np.array([END_ID], f"<u{self.width}").tobytes()
         return [b"".join([self.known[p] for p in parts]) + end for parts in split]
 
 
+@cache
+def encoder(path: str) -> PartEncoder:
+    """One encoder for each process, so later tasks know the parts of earlier ones."""
+    return PartEncoder(path)
+
+
 @dataclass
 class Queues:
     """Round-robin over the sources' token queues: what each queue has sent by a given round.
@@ -158,7 +171,7 @@ def pack_windows(
     kinds = f"row {held.schema['row'].dataType.simpleString()}, queue string"
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, sent = PartEncoder(tokenizer), defaultdict(int)
+        encode, sent = encoder(tokenizer), defaultdict(int)
         for batch in batches:
             for i in range(0, len(batch), BATCH_DOCS):
                 part = batch.slice(i, BATCH_DOCS)
