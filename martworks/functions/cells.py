@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted text shapes of raw cells.
-WHOLE_NUMBER_PATTERN = r"^-?[0-9]+$"
-MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+WHOLE_NUMBER_PATTERN = r"^-?[0-9]+\z"
+MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c) -> Column:

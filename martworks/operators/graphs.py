@@ -73,7 +73,7 @@ def _link_keys(shoppers: DataFrame) -> DataFrame:
     return shoppers.select("customer_id", phone_key.alias("phone_key"), name_key.alias("name_key"))
 
 
-def customer_duplicate_groups(shoppers: DataFrame, max_rounds: int = 64) -> DataFrame:
+def customer_duplicate_groups(shoppers: DataFrame) -> DataFrame:
     """Connected components of customers linked by phone or by name and pincode.
 
     Each round lowers every customer's label to the smallest label among the
@@ -86,7 +86,7 @@ def customer_duplicate_groups(shoppers: DataFrame, max_rounds: int = 64) -> Data
     spark = shoppers.sparkSession
     ensure_checkpoint_dir(spark)
     nodes = _link_keys(shoppers).withColumn("label", F.col("customer_id")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         by_phone = nodes.where(F.col("phone_key").isNotNull()).groupBy("phone_key").agg(F.min("label").alias("_p"))
         by_name = nodes.where(F.col("name_key").isNotNull()).groupBy("name_key").agg(F.min("label").alias("_n"))
         new_label = F.least("label", "_p", "_n")

@@ -335,7 +335,7 @@ def manager_team_sales(known: DataFrame, sellers: DataFrame) -> DataFrame:
         .join(reports.select(F.col("team").alias("id")).distinct(), "id", "left_semi")
         .select(F.col("id").alias("team"), F.col("id").alias("member"))
     )
-    membership = broadcast_if_bounded(reports.unionByName(managers_as_members))
+    membership = broadcast_if_bounded(reports.unionByName(managers_as_members).distinct())
     team_lines = known.join(membership, known["sales_person_id"] == membership["member"])
     return team_lines.groupBy(F.col("team").alias("manager_id"), "sales_month").agg(
         F.countDistinct("member").alias("members_selling"),

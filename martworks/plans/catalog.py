@@ -486,7 +486,9 @@ def _table_path(base_dir: str, name: str) -> str:
 def incremental_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load landed objects as a stream of listing files; every fact line once."""
     out = new_work_dir(spark, "incremental_file_ingest")
-    return ingest.incremental_file_ingest(spark, _table_path(base_dir, "landing_files"), load_tables(spark, base_dir), out)
+    url = sinks.embedded_database_url(f"marts_{uuid.uuid4().hex}")
+    files = _table_path(base_dir, "landing_files")
+    return ingest.incremental_file_ingest(spark, files, load_tables(spark, base_dir), out, jdbc_url=url)
 
 
 def stream_customer_month_totals(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,12 +24,10 @@ from pyspark.sql import types as T
 
 from martworks.contract import MANDATORY_COLUMNS, MANIFEST_SCHEMA
 
-# Largest header line read from an object.
-HEADER_PREFIX_BYTES = 1 << 20
+# Bytes read at a time until the header line ends.
+HEADER_READ_BYTES = 1 << 16
 # Lines per emitted batch when streaming an object.
 LINES_PER_BATCH = 50_000
-# Extra columns kept as raw cells beside the mandatory ones.
-DEFAULT_EXTRA_COLUMNS = ("payment_mode", "coupon")
 
 
 def _open(path: str):
@@ -49,7 +47,10 @@ def _read_headers(batches):
                 headers.append(None)
                 continue
             with _open(path) as stream:
-                prefix = stream.read(HEADER_PREFIX_BYTES)
+                prefix = part = stream.read(HEADER_READ_BYTES)
+                while part and b"\n" not in part:
+                    part = stream.read(HEADER_READ_BYTES)
+                    prefix += part
             first = prefix.split(b"\n", 1)[0].decode("utf-8-sig").rstrip("\r")
             headers.append(next(csv.reader([first])) if first else None)
         yield pdf.assign(header=headers)
@@ -110,12 +111,17 @@ def _read_lines(columns):
     return run
 
 
-def read_landed_lines(listing: DataFrame, extra_columns=DEFAULT_EXTRA_COLUMNS, partitions: int | None = None) -> DataFrame:
+def read_landed_lines(listing: DataFrame, extra_columns: list[str] | None = None, partitions: int | None = None) -> DataFrame:
     """One row per data line of every CSV object in ``listing``, cells as raw text.
 
     A cell is NULL exactly when its column is absent from the object's header.
+    Columns beside the mandatory ones are ``extra_columns``, by default every
+    other name that any header has.
     """
     spark = listing.sparkSession
+    if extra_columns is None:
+        names = listing.select(F.explode("header").alias("name")).where(~F.col("name").isin(*MANDATORY_COLUMNS, "path", "line_no"))
+        extra_columns = sorted(r.name for r in names.distinct().collect())
     columns = [*MANDATORY_COLUMNS, *extra_columns]
     n = partitions or spark.sparkContext.defaultParallelism
     csv_objects = listing.where(F.col("header").isNotNull()).select("path", "header").repartition(n, "path")

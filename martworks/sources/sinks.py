@@ -25,11 +25,11 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def write_partitioned(df: DataFrame, path: str, keys: list[str] | tuple[str, ...], max_records_per_file: int = 5_000_000) -> None:
     """Replace the dataset at ``path`` with ``df`` partitioned by ``keys`` (in order).
 
-    Rows are first clustered by the partition keys so each task writes few
-    folders and each folder gets few files.
+    Rows are first clustered by the partition keys so each folder gets few
+    files; a folder with much more than its share is split over several tasks.
     """
     (
-        df.repartition(*[F.col(k) for k in keys])
+        df.hint("rebalance", *keys)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(*keys)
@@ -47,14 +47,12 @@ def read_with_schema(spark: SparkSession, path: str, schema: T.StructType) -> Da
 
 
 def write_run_partition(df: DataFrame, root: str, run_id: str) -> None:
-    """Write ``df`` as the ``run_id`` partition of ``root``, replacing only that partition."""
-    (
-        df.withColumn("run_id", F.lit(run_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(root)
-    )
+    """Write ``df`` as the ``run_id`` partition of ``root``, replacing only that partition.
+
+    A run without rows leaves an empty partition, so what an earlier attempt
+    wrote goes and readers still find the columns.
+    """
+    df.drop("run_id").write.mode("overwrite").parquet(f"{root}/run_id={run_id}")
 
 
 def read_run(spark: SparkSession, root: str, run_id: str, schema: T.StructType | None = None) -> DataFrame:
