@@ -11,12 +11,10 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martworks.functions.cells import product_key
-from martworks.operators.sizing import broadcast_if_bounded
-from martworks.session import ensure_checkpoint_dir
 
 # Default minimum share of baskets for a frequent product set.
 MIN_SUPPORT = 0.001
@@ -56,100 +54,17 @@ def frequent_product_sets(known: DataFrame, min_support: float = MIN_SUPPORT) ->
     )
 
 
-# Items per side of one dense co-occurrence block held by a task.
-COOCCURRENCE_BLOCK = 2048
-# Up to this many frequent items, names are coded with a literal map.
-LITERAL_INDEX_ITEMS = 5000
-
-
-def _partial_gram(n_items: int, block: int):
-    """mapInPandas body: per partition, co-occurrence counts of item blocks.
-
-    Each task adds every basket's items into dense block counters
-    (``acc[rows, cols] += 1``, done by numpy), then emits the non-zero upper
-    entries once for the whole partition: a partial aggregate, like a
-    map-side combine, rather than one row per pair per basket.
-    """
-
-    def run(batches):
-        import numpy as np
-        import pandas as pd
-
-        groups = [np.asarray(js, dtype=np.int64) for pdf in batches for js in pdf["_js"]]
-        blocks = (n_items + block - 1) // block
-        for bi in range(blocks):
-            lo_i, hi_i = bi * block, min(n_items, (bi + 1) * block)
-            for bj in range(bi, blocks):
-                lo_j, hi_j = bj * block, min(n_items, (bj + 1) * block)
-                acc = np.zeros((hi_i - lo_i, hi_j - lo_j), dtype=np.int64)
-                for js in groups:
-                    a = js[(js >= lo_i) & (js < hi_i)] - lo_i
-                    if a.size == 0:
-                        continue
-                    b = js[(js >= lo_j) & (js < hi_j)] - lo_j
-                    if b.size == 0:
-                        continue
-                    acc[np.ix_(a, b)] += 1
-                ii, jj = np.nonzero(acc)
-                gi, gj = ii + lo_i, jj + lo_j
-                keep = gi < gj
-                if keep.any():
-                    yield pd.DataFrame({"_a": gi[keep], "_b": gj[keep], "together": acc[ii[keep], jj[keep]]})
-
-    return run
-
-
-def item_cooccurrence(basket_items: DataFrame, min_baskets: int, block: int = COOCCURRENCE_BLOCK) -> DataFrame:
+def item_cooccurrence(basket_items: DataFrame, min_baskets: int) -> DataFrame:
     """(item_a, item_b, together) for item pairs held together by at least ``min_baskets`` baskets.
 
-    The counts are the off-diagonal entries of the Gram matrix X^T X of the
-    basket-by-item incidence matrix. Each task accumulates its baskets into
-    dense item-block counters (numpy) and emits one partial count per item
-    pair; a grouped sum combines the partitions. No per-basket pair rows
-    exist, so a basket with hundreds of items costs one array, not a square
-    number of rows. Items held by fewer than ``min_baskets`` baskets cannot
-    be in a qualifying pair and are dropped first; the item space is cut
-    into blocks so a task never holds more than block x block counters.
+    Each item of a sorted basket is paired with those after it, and tasks add
+    up their own pairs before the shuffle.
     """
-    spark = basket_items.sparkSession
-    frequent = (
-        basket_items.select(F.explode("items").alias("item"))
-        .groupBy("item")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= min_baskets)
-    )
-    # Items are few next to lines; a global order numbers them 0..n-1.
-    index = frequent.withColumn("_j", (F.row_number().over(Window.orderBy("item")) - 1).cast("long")).select("item", "_j")
-    index = index.persist(StorageLevel.MEMORY_AND_DISK)
-    n_items = index.count()
-    if n_items < 2:
-        return spark.createDataFrame([], "item_a string, item_b string, together bigint")
-    if n_items <= LITERAL_INDEX_ITEMS:
-        # Few frequent items: translate names to indices with a literal map,
-        # keeping each basket as one row (no shuffle).
-        mapping = {r["item"]: r["_j"] for r in index.collect()}
-        literal = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
-        coded = basket_items.select(
-            F.filter(F.transform("items", lambda i: literal[i]), lambda j: j.isNotNull()).alias("_js")
-        )
-    else:
-        ensure_checkpoint_dir(spark)
-        # Basket ids are fixed once (checkpoint), so every use of them agrees.
-        numbered = basket_items.select(F.monotonically_increasing_id().alias("_b"), "items").checkpoint()
-        coded = (
-            numbered.select("_b", F.explode("items").alias("item"))
-            .join(index, "item")
-            .groupBy("_b")
-            .agg(F.collect_list("_j").alias("_js"))
-        )
-    coded = coded.where(F.size("_js") >= 2)
-    partial = coded.mapInPandas(_partial_gram(n_items, block), "_a long, _b long, together long")
-    pairs = partial.groupBy("_a", "_b").agg(F.sum("together").alias("together")).where(F.col("together") >= min_baskets)
-    a = index.select(F.col("_j").alias("_a"), F.col("item").alias("item_a"))
-    b = index.select(F.col("_j").alias("_b"), F.col("item").alias("item_b"))
-    return pairs.join(broadcast_if_bounded(a), "_a").join(broadcast_if_bounded(b), "_b").select(
-        "item_a", "item_b", F.col("together").cast("bigint").alias("together")
-    )
+    held = basket_items.select(F.array_sort("items").alias("items"))
+    first = held.select("items", F.posexplode("items").alias("at", "item_a"))
+    later = F.slice("items", F.col("at") + 2, F.size("items"))
+    pairs = first.select("item_a", F.explode(later).alias("item_b")).groupBy("item_a", "item_b")
+    return pairs.agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= min_baskets)
 
 
 def product_affinity_pairs(known: DataFrame, min_baskets: int = MIN_PAIR_BASKETS) -> DataFrame:

@@ -109,6 +109,22 @@ def join_sales_team(fact: DataFrame, sellers: DataFrame) -> DataFrame:
     )
 
 
+def placed_lines(fact: DataFrame, dims: Dimensions) -> DataFrame:
+    """Fact lines whose store and seller are known, whoever the customer is.
+
+    Totals per customer start here: one customer can hold a tenth of all
+    lines, so lines are aggregated before the customers are looked up.
+    """
+    return fact.join(dims.stores.select("store_id"), "store_id", "left_semi").join(
+        dims.sellers.select("sales_person_id"), "sales_person_id", "left_semi"
+    )
+
+
+def of_known_customers(rows: DataFrame, dims: Dimensions) -> DataFrame:
+    """Rows whose customer_id is in the customer dimension."""
+    return rows.join(dims.customers.select("customer_id"), "customer_id", "left_semi")
+
+
 def known_lines(fact: DataFrame, dims: Dimensions) -> DataFrame:
     """Fact lines whose three keys all match a dimension row, fact columns only.
 
@@ -116,11 +132,7 @@ def known_lines(fact: DataFrame, dims: Dimensions) -> DataFrame:
     fact columns and fetch dimension attributes only for their (far fewer)
     result rows.
     """
-    return (
-        fact.join(dims.stores.select("store_id"), "store_id", "left_semi")
-        .join(dims.sellers.select("sales_person_id"), "sales_person_id", "left_semi")
-        .join(dims.customers.select("customer_id"), "customer_id", "left_semi")
-    )
+    return of_known_customers(placed_lines(fact, dims), dims)
 
 
 def enrich(fact: DataFrame, dims: Dimensions) -> DataFrame:

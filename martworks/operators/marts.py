@@ -73,9 +73,13 @@ def money_sum(c: str = "total_cost"):
     return F.sum(c).cast(MONEY)
 
 
-def customer_monthly_sales(known: DataFrame, dims: Dimensions) -> DataFrame:
-    """Total spend per customer and month, with name, address and phone."""
-    totals = known.groupBy("customer_id", month_key("sales_date").alias("sales_date_month")).agg(
+def customer_monthly_sales(placed: DataFrame, dims: Dimensions) -> DataFrame:
+    """Total spend per known customer and month, with name, address and phone.
+
+    Takes lines with a known store and seller; the join that adds the
+    attributes drops the totals of unknown customers.
+    """
+    totals = placed.groupBy("customer_id", month_key("sales_date").alias("sales_date_month")).agg(
         money_sum().alias("total_sales")
     )
     attrs = dims.customers.select(

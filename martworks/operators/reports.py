@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martworks.contract import MONEY, WIDE_MONEY
 from martworks.functions.cells import full_name, month_key, product_key
-from martworks.operators.enrich import Dimensions
+from martworks.operators.enrich import Dimensions, of_known_customers
 from martworks.operators.marts import money_sum
 from martworks.operators.ranking import count_strictly_below
 from martworks.operators.sizing import broadcast_if_bounded
@@ -64,9 +64,9 @@ def top_customers_per_month(customer_months: DataFrame, k: int = 10) -> DataFram
     )
 
 
-def customer_lifetime_summary(known: DataFrame, dims: Dimensions) -> DataFrame:
+def customer_lifetime_summary(placed: DataFrame, dims: Dimensions) -> DataFrame:
     """First and last purchase, lines, active months, stores and spend per buying customer."""
-    per_customer = known.groupBy("customer_id").agg(
+    per_customer = placed.groupBy("customer_id").agg(
         F.min("sales_date").alias("first_sale"),
         F.max("sales_date").alias("last_sale"),
         F.count(F.lit(1)).alias("lines"),
@@ -87,17 +87,18 @@ def customer_lifetime_summary(known: DataFrame, dims: Dimensions) -> DataFrame:
     )
 
 
-def customer_rfm_segments(known: DataFrame, reference_date: str = RECENCY_REFERENCE_DATE) -> DataFrame:
+def customer_rfm_segments(placed: DataFrame, dims: Dimensions, reference_date: str = RECENCY_REFERENCE_DATE) -> DataFrame:
     """Recency, frequency and spend scores (fifths of the customer base, 5 best)."""
-    per_customer = (
-        dated(known)
+    totals = (
+        dated(placed)
         .groupBy("customer_id")
         .agg(
             F.datediff(F.lit(reference_date).cast("date"), F.max("sales_date")).cast("int").alias("recency_days"),
             F.countDistinct("sales_date").alias("frequency"),
             F.coalesce(money_sum(), F.lit(0).cast(MONEY)).alias("monetary"),
         )
-    ).cache()
+    )
+    per_customer = of_known_customers(totals, dims).cache()
     n = per_customer.count()
     if n == 0:
         per_customer.unpersist()
@@ -125,11 +126,12 @@ def customer_rfm_segments(known: DataFrame, reference_date: str = RECENCY_REFERE
     ).withColumn("segment", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string")))
 
 
-def customer_running_spend(known: DataFrame) -> DataFrame:
+def customer_running_spend(placed: DataFrame, dims: Dimensions) -> DataFrame:
     """Daily spend per customer and its running total within the calendar year."""
-    daily = dated(known).groupBy("customer_id", "sales_date").agg(
+    days = dated(placed).groupBy("customer_id", "sales_date").agg(
         F.coalesce(money_sum(), F.lit(0).cast(MONEY)).alias("day_total")
     )
+    daily = of_known_customers(days, dims)
     w = (
         Window.partitionBy("customer_id", F.year("sales_date"))
         .orderBy("sales_date")
@@ -138,9 +140,10 @@ def customer_running_spend(known: DataFrame) -> DataFrame:
     return daily.withColumn("year_to_date", F.sum("day_total").over(w).cast(WIDE_MONEY))
 
 
-def new_vs_returning_customers(known: DataFrame) -> DataFrame:
+def new_vs_returning_customers(placed: DataFrame, dims: Dimensions) -> DataFrame:
     """Per month: buyers, first-time buyers, returning buyers and first-timers' spend."""
-    customer_months = dated(known).groupBy("customer_id", "sales_month").agg(money_sum().alias("spend"))
+    spend = dated(placed).groupBy("customer_id", "sales_month").agg(money_sum().alias("spend"))
+    customer_months = of_known_customers(spend, dims)
     first = customer_months.groupBy("customer_id").agg(F.min("sales_month").alias("first_month"))
     is_new = F.col("sales_month") == F.col("first_month")
     per_month = (
@@ -161,14 +164,14 @@ def new_vs_returning_customers(known: DataFrame) -> DataFrame:
     )
 
 
-def cohort_retention(known: DataFrame, shoppers: DataFrame) -> DataFrame:
+def cohort_retention(placed: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Share of each joining-month cohort that buys in each month."""
     cohorts = shoppers.select("customer_id", month_key("customer_joining_date").alias("cohort")).where(
         F.col("cohort").isNotNull()
     )
     sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
     buyers = (
-        dated(known)
+        dated(placed)
         .select("customer_id", "sales_month")
         .distinct()
         .join(cohorts, "customer_id")
@@ -185,9 +188,9 @@ def cohort_retention(known: DataFrame, shoppers: DataFrame) -> DataFrame:
     )
 
 
-def inactive_customers(shoppers: DataFrame, known: DataFrame) -> DataFrame:
+def inactive_customers(shoppers: DataFrame, placed: DataFrame) -> DataFrame:
     """Customers with no enriched line in the batch."""
-    return shoppers.join(known.select("customer_id"), "customer_id", "left_anti").select(
+    return shoppers.join(placed.select("customer_id").distinct(), "customer_id", "left_anti").select(
         "customer_id", full_name("first_name", "last_name").alias("full_name"), "customer_joining_date"
     )
 
@@ -195,12 +198,15 @@ def inactive_customers(shoppers: DataFrame, known: DataFrame) -> DataFrame:
 # Store and seller reports ----------------------------------------------------------
 
 
-def store_monthly_sales(known: DataFrame) -> DataFrame:
+def store_monthly_sales(placed: DataFrame, dims: Dimensions) -> DataFrame:
     """Lines, distinct buyers and revenue per store and month."""
-    return known.groupBy("store_id", "sales_month").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.countDistinct("customer_id").alias("customers"),
-        money_sum().alias("total_sales"),
+    per_buyer = placed.groupBy("store_id", "sales_month", "customer_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("total_cost").alias("spend")
+    )
+    return of_known_customers(per_buyer, dims).groupBy("store_id", "sales_month").agg(
+        F.sum("lines").alias("lines"),
+        F.count(F.lit(1)).alias("customers"),
+        money_sum("spend").alias("total_sales"),
     )
 
 
@@ -252,17 +258,18 @@ def store_month_pivot(known: DataFrame, quarters=PIVOT_QUARTERS) -> DataFrame:
     return known.groupBy("store_id").agg(*cols, F.sum("total_cost").cast(WIDE_MONEY).alias("total"))
 
 
-def returns_report(known: DataFrame) -> DataFrame:
+def returns_report(placed: DataFrame, dims: Dimensions) -> DataFrame:
     """Returned goods (negative quantity) per store and month."""
-    return (
-        known.where(F.col("quantity") < 0)
-        .groupBy("store_id", "sales_month")
-        .agg(
-            F.count(F.lit(1)).alias("return_lines"),
-            (-F.sum("quantity")).cast("bigint").alias("units_returned"),
-            (-F.sum("total_cost")).cast(MONEY).alias("refunded"),
-            F.countDistinct("customer_id").alias("customers"),
-        )
+    per_buyer = (
+        placed.where(F.col("quantity") < 0)
+        .groupBy("store_id", "sales_month", "customer_id")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"), F.sum("total_cost").alias("cost"))
+    )
+    return of_known_customers(per_buyer, dims).groupBy("store_id", "sales_month").agg(
+        F.sum("lines").alias("return_lines"),
+        (-F.sum("units")).cast("bigint").alias("units_returned"),
+        (-F.sum("cost")).cast(MONEY).alias("refunded"),
+        F.count(F.lit(1)).alias("customers"),
     )
 
 
@@ -278,7 +285,7 @@ def stores_without_sales(shops: DataFrame, known: DataFrame) -> DataFrame:
         "store_manager_name",
         F.explode(F.filter(months, lambda m: opening.isNull() | (m >= opening))).alias("month"),
     )
-    active = known.select("store_id", F.col("sales_month").alias("month")).where(F.col("month").isNotNull())
+    active = known.select("store_id", F.col("sales_month").alias("month")).where(F.col("month").isNotNull()).distinct()
     return calendar.join(active, ["store_id", "month"], "left_anti").select("store_id", "month", "store_manager_name")
 
 
@@ -366,14 +373,17 @@ def product_monthly_sales(known: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def payment_mode_mix(known: DataFrame) -> DataFrame:
+def payment_mode_mix(placed: DataFrame, dims: Dimensions) -> DataFrame:
     """Lines, revenue and line share per payment mode and month (files carrying a mode)."""
     mode = F.lower(F.trim(F.col("payment_mode")))
-    per_mode = (
-        known.where(F.array_contains(F.col("header"), "payment_mode"))
+    per_buyer = (
+        placed.where(F.array_contains(F.col("header"), "payment_mode"))
         .withColumn("mode", F.when(mode.isNull() | (mode == ""), F.lit("unknown")).otherwise(mode))
-        .groupBy("mode", "sales_month")
-        .agg(F.count(F.lit(1)).alias("lines"), money_sum().alias("total_sales"))
+        .groupBy("mode", "sales_month", "customer_id")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("total_cost").alias("spend"))
+    )
+    per_mode = of_known_customers(per_buyer, dims).groupBy("mode", "sales_month").agg(
+        F.sum("lines").alias("lines"), money_sum("spend").alias("total_sales")
     )
     month_lines = F.sum("lines").over(Window.partitionBy("sales_month"))
     return per_mode.withColumn("line_share", (F.col("lines") / month_lines).cast("double"))

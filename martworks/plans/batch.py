@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from martworks.functions.cells import month_key
 from martworks.operators.conform import conform_lines
-from martworks.operators.enrich import Dimensions, dimensions, enrich, known_lines, seller_dimension, store_dimension
+from martworks.operators.enrich import Dimensions, dimensions, enrich, of_known_customers, placed_lines, seller_dimension, store_dimension
 from martworks.operators.gates import accepted_objects
 from martworks.operators.sizing import DIMENSION_BROADCAST_ROWS, row_counts_at_most
 from martworks.sources.tables import SalesTables
@@ -47,10 +47,15 @@ class SalesBatch:
     def dims(self) -> Dimensions:
         return dimensions(self.tables.shoppers, self.tables.shops, self.tables.sellers, self.small_sides)
 
+    @cached_property
+    def placed(self) -> DataFrame:
+        """Fact lines whose store and seller are known, to be aggregated before customers are looked up."""
+        return placed_lines(self.fact, self.dims).withColumn("sales_month", month_key("sales_date"))
+
     @cached_property
     def known(self) -> DataFrame:
         """Fact lines whose customer, store and seller are all known (fact columns only)."""
-        return known_lines(self.fact, self.dims).withColumn("sales_month", month_key("sales_date"))
+        return of_known_customers(self.placed, self.dims)
 
     @cached_property
     def enriched(self) -> DataFrame:

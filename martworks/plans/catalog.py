@@ -53,8 +53,11 @@ def mandatory_column_gate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rejected objects with their reason and missing columns."""
-    return gates.quarantine_rejects(load_tables(spark, base_dir).landing_files)
+    """Write the table of rejected objects, with reason and missing columns; return it read back."""
+    path = f"{new_work_dir(spark, 'quarantine_rejects')}/quarantine"
+    rejects = gates.quarantine_rejects(load_tables(spark, base_dir).landing_files)
+    sinks.write_parquet(rejects, path)
+    return spark.read.schema(rejects.schema).parquet(path)
 
 
 def schema_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -143,7 +146,7 @@ def sales_team_detail_mart(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Summary mart: each customer's spend per month, with name, address and phone."""
     b = batch_of(spark, base_dir)
-    return marts.customer_monthly_sales(b.known, b.dims)
+    return marts.customer_monthly_sales(b.placed, b.dims)
 
 
 def salesperson_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -175,45 +178,49 @@ def partition_total(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_customers_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten biggest-spending customers of each month, ties at the boundary kept."""
     b = batch_of(spark, base_dir)
-    return reports.top_customers_per_month(marts.customer_monthly_sales(b.known, b.dims))
+    return reports.top_customers_per_month(marts.customer_monthly_sales(b.placed, b.dims))
 
 
 def customer_lifetime_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lifetime profile per buying customer: first and last sale, lines, months, stores, spend."""
     b = batch_of(spark, base_dir)
-    return reports.customer_lifetime_summary(b.known, b.dims)
+    return reports.customer_lifetime_summary(b.placed, b.dims)
 
 
 def customer_rfm_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recency, frequency and spend scores (fifths of the customer base) per buying customer."""
-    return reports.customer_rfm_segments(batch_of(spark, base_dir).known)
+    b = batch_of(spark, base_dir)
+    return reports.customer_rfm_segments(b.placed, b.dims)
 
 
 def customer_running_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each customer's spend per sale date with the running total of the calendar year."""
-    return reports.customer_running_spend(batch_of(spark, base_dir).known)
+    b = batch_of(spark, base_dir)
+    return reports.customer_running_spend(b.placed, b.dims)
 
 
 def new_vs_returning_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per month: buyers, first-time buyers, returning buyers and first-timers' spend."""
-    return reports.new_vs_returning_customers(batch_of(spark, base_dir).known)
+    b = batch_of(spark, base_dir)
+    return reports.new_vs_returning_customers(b.placed, b.dims)
 
 
 def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each joining-month cohort that buys in each month."""
     b = batch_of(spark, base_dir)
-    return reports.cohort_retention(b.known, b.tables.shoppers)
+    return reports.cohort_retention(b.placed, b.tables.shoppers)
 
 
 def inactive_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers in the dimension without any enriched sale in the batch."""
     b = batch_of(spark, base_dir)
-    return reports.inactive_customers(b.tables.shoppers, b.known)
+    return reports.inactive_customers(b.tables.shoppers, b.placed)
 
 
 def store_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines, distinct buyers and revenue per store and month."""
-    return reports.store_monthly_sales(batch_of(spark, base_dir).known)
+    b = batch_of(spark, base_dir)
+    return reports.store_monthly_sales(b.placed, b.dims)
 
 
 def store_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -223,7 +230,8 @@ def store_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def store_month_over_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each store's monthly revenue next to the previous calendar month, with the change."""
-    return reports.store_month_over_month(reports.store_monthly_sales(batch_of(spark, base_dir).known))
+    b = batch_of(spark, base_dir)
+    return reports.store_month_over_month(reports.store_monthly_sales(b.placed, b.dims))
 
 
 def sales_rollup_store_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -238,7 +246,8 @@ def store_month_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def returns_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Returned goods (negative quantities) per store and month."""
-    return reports.returns_report(batch_of(spark, base_dir).known)
+    b = batch_of(spark, base_dir)
+    return reports.returns_report(b.placed, b.dims)
 
 
 def stores_without_sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -272,7 +281,8 @@ def product_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def payment_mode_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines, revenue and line share per payment mode and month."""
-    return reports.payment_mode_mix(batch_of(spark, base_dir).known)
+    b = batch_of(spark, base_dir)
+    return reports.payment_mode_mix(b.placed, b.dims)
 
 
 def late_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -324,17 +334,23 @@ def pending_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger.pending_files(t.landing_files, t.load_audit)
 
 
-def audit_open_run(spark: SparkSession, base_dir: str, run_time=None) -> DataFrame:
-    """New 'A' entries for the objects a run is about to load."""
+def audit_open_run(spark: SparkSession, base_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
+    """Append an 'A' entry to the ledger for each object a run is about to load; return the new entries."""
     t = load_tables(spark, base_dir)
-    return ledger.audit_open_run(ledger.pending_files(t.landing_files, t.load_audit), t.load_audit, run_time)
+    pending = ledger.pending_files(t.landing_files, t.load_audit).select("path")
+    return load_run.open_ledger(t, new_work_dir(spark, "audit_open_run"), _run_id(), pending, run_time)
 
 
-def audit_close_run(spark: SparkSession, base_dir: str, run_time=None, close_time=None) -> DataFrame:
-    """The ledger after a run opened and then closed entries for its pending objects."""
-    t = load_tables(spark, base_dir)
-    opened = ledger.audit_open_run(ledger.pending_files(t.landing_files, t.load_audit), t.load_audit, run_time)
-    return ledger.audit_close_run(t.load_audit, opened, close_time)
+def audit_close_run(
+    spark: SparkSession, base_dir: str, run_time: dt.datetime | None = None, close_time: dt.datetime | None = None
+) -> DataFrame:
+    """Load the pending objects, close their ledger entries after the last write; return the whole ledger."""
+    t, out_root = load_tables(spark, base_dir), new_work_dir(spark, "audit_close_run")
+    pending = ledger.pending_files(t.landing_files, t.load_audit).select("path")
+    objects = t.landing_files.join(pending, "path", "left_semi")
+    if not objects.isEmpty():
+        load_run.batch_load_run(t.with_files(objects), out_root, _run_id(), run_time, close_time=close_time)
+    return load_run.run_ledger(t, out_root).select(*ledger.LEDGER_COLUMNS)
 
 
 # Sketches, graphs and baskets ------------------------------------------------------
@@ -525,7 +541,8 @@ def customer_spend_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Next month's revenue per store from its monthly trend."""
-    return models.monthly_sales_forecast(reports.store_monthly_sales(batch_of(spark, base_dir).known))
+    b = batch_of(spark, base_dir)
+    return models.monthly_sales_forecast(reports.store_monthly_sales(b.placed, b.dims))
 
 
 def customer_churn_risk(spark: SparkSession, base_dir: str) -> DataFrame:

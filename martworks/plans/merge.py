@@ -1,116 +1,90 @@
 """Cumulative customer mart: merge each run's partial month totals into true totals.
 
-A run's customer_monthly_sales covers only the objects it loaded, so a month
-that spans several runs has several partial rows. The cumulative mart keeps
-one row per customer and month; merging a run adds its totals (insert when
-new, add when present). Applied run ids are recorded beside the mart, and a
-run already recorded is skipped, so applying a run twice changes nothing.
-
-Merges are expressed as a union of the current mart with the new runs'
-rows followed by one grouped aggregate: for additive measures that is the
-same as a row-by-row upsert, and it runs as a shuffle on (customer, month)
-with map-side combining. Each merge writes a new version of the mart.
+A run loads the objects that arrived on one day, so a month that spans several
+runs has several partial totals. Each run's totals are kept in a log, one
+folder per month and run. Merging a run rewrites the months it touches from
+the log, so a run that is merged again, after a stop or because more objects
+arrived on its day, replaces its own share and is never counted twice. The
+objects merged so far are recorded beside the mart; a day without new ones is
+skipped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from martworks.contract import MONEY
 from martworks.functions.cells import month_key
-from martworks.operators.enrich import dimensions, known_lines
 from martworks.operators.conform import conform_lines
+from martworks.operators.enrich import dimensions, of_known_customers, placed_lines
+from martworks.operators.gates import accepted_objects
 from martworks.sources import sinks
 from martworks.sources.tables import SalesTables
 
-CUMULATIVE_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("sales_date_month", T.StringType()),
-        T.StructField("total_sales", MONEY),
-        T.StructField("runs", T.LongType()),
-        T.StructField("last_run_day", T.DateType()),
-    ]
-)
-APPLIED_SCHEMA = T.StructType([T.StructField("run_day", T.DateType())])
+# Folder name of the totals without a month.
+NO_MONTH = "none"
+CUMULATIVE = "customer_id bigint, sales_date_month string, total_sales decimal(18,2), runs bigint, last_run_day date"
+LOG = "customer_id bigint, sales_date_month string, total_sales decimal(18,2), month string, run_day date"
 
 
 def run_totals(tables: SalesTables) -> DataFrame:
     """Per run (UTC arrival day of its objects): customer, month and the run's total."""
     fact = conform_lines(tables.landed_sales, tables.landing_files).withColumn("run_day", F.to_date("file_modified_at"))
     dims = dimensions(tables.shoppers, tables.shops, tables.sellers)
-    known = known_lines(fact, dims)
-    return known.groupBy("run_day", "customer_id", month_key("sales_date").alias("sales_date_month")).agg(
-        F.sum("total_cost").cast(MONEY).alias("total_sales")
+    totals = (
+        placed_lines(fact, dims)
+        .groupBy("run_day", "customer_id", month_key("sales_date").alias("sales_date_month"))
+        .agg(F.sum("total_cost").cast(MONEY).alias("total_sales"))
     )
+    return of_known_customers(totals, dims)
 
 
-def merge_runs(cumulative: DataFrame, applied: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge the rows of runs not yet applied; return (new mart, new applied-run record)."""
-    fresh = runs.join(applied, "run_day", "left_anti")
-    increments = fresh.select(
-        "customer_id",
-        "sales_date_month",
-        "total_sales",
-        F.lit(1).cast("bigint").alias("runs"),
-        F.col("run_day").alias("last_run_day"),
-    )
-    merged = (
-        cumulative.unionByName(increments)
-        .groupBy("customer_id", F.coalesce("sales_date_month", F.lit("")).alias("_month_key"))
-        .agg(
-            F.first("sales_date_month", ignorenulls=True).alias("sales_date_month"),
-            F.sum("total_sales").cast(MONEY).alias("total_sales"),
-            F.sum("runs").alias("runs"),
-            F.max("last_run_day").alias("last_run_day"),
-        )
-        .select("customer_id", "sales_date_month", "total_sales", "runs", "last_run_day")
-    )
-    new_applied = applied.unionByName(fresh.select("run_day").distinct())
-    return merged, new_applied
-
+def _replace_folders(df: DataFrame, path: str, *keys: str) -> None:
+    """Write ``df`` by folders of ``keys``, replacing those it has rows for and no others."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
 
-def customer_mart_merge(tables: SalesTables, mart_root: str, days_per_merge: int | None = None) -> DataFrame:
-    """Apply every run in day order to the cumulative mart at ``mart_root``; return the final mart.
 
-    ``days_per_merge`` groups consecutive run days into one merge (all pending
-    days in one merge when None). Each merge writes version ``v<n>`` of the
-    mart and of the applied-run record.
-    """
+def customer_mart_merge(tables: SalesTables, mart_root: str) -> DataFrame:
+    """Merge every run with new objects into the mart at ``mart_root``, in day order; return the mart."""
     spark = tables.landing_files.sparkSession
-    totals = run_totals(tables).checkpoint()
-    days = [r[0] for r in totals.select("run_day").distinct().orderBy("run_day").collect()]
-    cumulative, applied, version = _latest(spark, mart_root)
-    step = days_per_merge or max(1, len(days))
-    for i in range(0, len(days), step):
-        chunk = days[i : i + step]
-        batch = totals.where(F.col("run_day").isin(chunk))
-        cumulative, applied = merge_runs(cumulative, applied, batch)
-        version += 1
-        sinks.write_parquet(cumulative, f"{mart_root}/mart/v{version:06d}")
-        sinks.write_parquet(applied, f"{mart_root}/applied/v{version:06d}")
-        cumulative, applied, version = _latest(spark, mart_root)
-    return cumulative
+    mart, log, applied = (f"{mart_root}/{name}" for name in ("mart", "runs", "applied"))
+    objects = accepted_objects(tables.landing_files).withColumn("run_day", F.to_date("modified_at"))
+    fresh = objects.select("run_day", "path")
+    days_applied = set()
+    if sinks.path_exists(spark, applied):
+        done = spark.read.schema("path string, run_day date").parquet(applied)
+        days_applied = {r[0] for r in done.select("run_day").distinct().collect()}
+        fresh = fresh.join(done, "path", "left_anti")
+    days = sorted(r[0] for r in fresh.select("run_day").distinct().collect())
+    if days:
+        pending = objects.where(F.col("run_day").isin(days))
+        totals = run_totals(tables.with_files(pending.drop("run_day")))
+        keyed = totals.withColumn("month", F.coalesce("sales_date_month", F.lit(NO_MONTH)))
+        _replace_folders(keyed.repartition("month", "run_day"), log, "month", "run_day")
+        logged = spark.read.schema(LOG).parquet(log)
+        touched = logged.where(F.col("run_day").isin(days)).groupBy("run_day").agg(F.collect_set("month")).collect()
+        months = dict(touched)
+        for day in days:
+            days_applied.add(day)
+            if day in months:
+                _merge_months(logged.where(F.col("run_day").isin(list(days_applied))), months[day], mart)
+        _replace_folders(pending.select("path", "run_day"), applied, "run_day")
+    if not sinks.path_exists(spark, mart):
+        return spark.createDataFrame([], CUMULATIVE)
+    return spark.read.schema(f"{CUMULATIVE}, month string").parquet(mart).drop("month")
 
 
-def _latest(spark: SparkSession, mart_root: str):
-    """The newest written version of the mart and its applied-run record (empty at first)."""
-    version = 0
-    if sinks.path_exists(spark, f"{mart_root}/mart"):
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{mart_root}/mart")
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        names = [s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith("v")]
-        complete = [n for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{mart_root}/applied/{n}/_SUCCESS"))]
-        if complete:
-            version = int(max(complete)[1:])
-    if version == 0:
-        return spark.createDataFrame([], CUMULATIVE_SCHEMA), spark.createDataFrame([], APPLIED_SCHEMA), 0
-    tag = f"v{version:06d}"
-    return (
-        spark.read.schema(CUMULATIVE_SCHEMA).parquet(f"{mart_root}/mart/{tag}"),
-        spark.read.schema(APPLIED_SCHEMA).parquet(f"{mart_root}/applied/{tag}"),
-        version,
+def _merge_months(runs: DataFrame, months: list[str], mart: str) -> None:
+    """Rewrite these months of the mart from the runs merged so far."""
+    merged = (
+        runs.where(F.col("month").isin(months))
+        .groupBy("month", "customer_id")
+        .agg(
+            F.first("sales_date_month").alias("sales_date_month"),
+            F.sum("total_sales").cast(MONEY).alias("total_sales"),
+            F.count(F.lit(1)).alias("runs"),
+            F.max("run_day").alias("last_run_day"),
+        )
     )
+    _replace_folders(merged, mart, "month")

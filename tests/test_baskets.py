@@ -43,12 +43,11 @@ def test_pairs_and_lift(spark, data_root):
         assert abs(r.lift - want[(a, b)] * len(bs) / (singles[a] * singles[b])) < 1e-9
 
 
-def test_pair_counts_with_item_blocks_and_joined_index(spark, monkeypatch):
+def test_pair_counts_of_large_and_small_baskets(spark):
     # Made-up baskets: one very large basket and several small ones.
     rows = [(["a", "b", "c", "d", "e", "f", "g"],)] + [(["a", "b"],)] * 3 + [(["c", "d", "e"],)] * 2 + [(["g"],)]
     df = spark.createDataFrame(rows, "items array<string>")
-    monkeypatch.setattr(baskets, "LITERAL_INDEX_ITEMS", 0)
-    got = {(r.item_a, r.item_b): r.together for r in baskets.item_cooccurrence(df, 2, block=3).collect()}
+    got = {(r.item_a, r.item_b): r.together for r in baskets.item_cooccurrence(df, 2).collect()}
     counts = Counter(p for (items,) in rows for p in itertools.combinations(sorted(set(items)), 2))
     assert got == {p: n for p, n in counts.items() if n >= 2}
 

@@ -1,36 +1,35 @@
-"""Cumulative customer mart: run-by-run merges equal one batch, repeats change nothing."""
+"""Cumulative customer mart: run-by-run merges equal one batch, repeats change nothing, late objects count."""
 
 import os
-import tempfile
 
-from martworks.operators.marts import customer_monthly_sales
-from martworks.plans import merge
-from martworks.plans.batch import SalesBatch
+from pyspark.sql import functions as F
+
+from martworks.plans import catalog, merge
 from martworks.sources.tables import load_tables
 from tests import oracle
 
 
-def test_merges_equal_batch_totals_and_repeats_are_ignored(spark, data_root):
-    tables = load_tables(spark, os.path.join(data_root, "sf0.001"))
-    root = tempfile.mkdtemp(prefix="merge-")
-    day_by_day = merge.customer_mart_merge(tables, root, days_per_merge=1)
-    rows = oracle.rows_of_spark(day_by_day)
-    b = SalesBatch(tables)
-    batch = customer_monthly_sales(b.known, b.dims).select("customer_id", "sales_date_month", "total_sales")
+def test_merges_equal_batch_totals_and_repeats_are_ignored(spark, data_root, scratch):
+    base = os.path.join(data_root, "sf0.001")
+    tables = load_tables(spark, base)
+    rows = oracle.rows_of_spark(merge.customer_mart_merge(tables, scratch))
+    batch = catalog.customer_monthly_sales(spark, base).select("customer_id", "sales_date_month", "total_sales")
     assert oracle.diff([r[:3] for r in rows], oracle.rows_of_spark(batch)) == ""
-    again = oracle.rows_of_spark(merge.customer_mart_merge(tables, root))
-    assert oracle.diff(again, rows) == ""
-    at_once = oracle.rows_of_spark(merge.customer_mart_merge(tables, tempfile.mkdtemp(prefix="merge-")))
-    assert oracle.diff(at_once, rows) == ""
+    assert oracle.diff(oracle.rows_of_spark(merge.customer_mart_merge(tables, scratch)), rows) == ""
 
 
-def test_runs_and_last_day(spark, data_root):
+def test_objects_that_arrive_after_their_day_was_merged(spark, data_root, scratch):
     tables = load_tables(spark, os.path.join(data_root, "sf0.001"))
-    totals = merge.run_totals(tables)
+    # All objects land on two days here, and one of the first day is seen only after both were merged.
+    day = F.when(F.crc32("path") % 2 == 0, F.lit("2024-05-01 09:00:00")).otherwise(F.lit("2024-05-02 09:00:00"))
+    tables = tables.with_files(tables.landing_files.withColumn("modified_at", day.cast("timestamp")))
+    late = tables.landing_files.where("path LIKE '%.csv'").agg(F.min(F.struct("modified_at", "path"))).first()[0].path
+    merge.customer_mart_merge(tables.with_files(tables.landing_files.where(F.col("path") != late)), scratch)
+    rows = oracle.rows_of_spark(merge.customer_mart_merge(tables, scratch))
     expected = {}
-    for r in totals.collect():
-        key = (r.customer_id, r.sales_date_month)
-        runs, last = expected.get(key, (0, None))
-        expected[key] = (runs + 1, max(last, r.run_day) if last else r.run_day)
-    got = {(r.customer_id, r.sales_date_month): (r.runs, r.last_run_day) for r in merge.customer_mart_merge(tables, tempfile.mkdtemp()).collect()}
-    assert got == expected
+    for r in merge.run_totals(tables).collect():
+        runs, last, total = expected.get((r.customer_id, r.sales_date_month), (0, r.run_day, None))
+        total = r.total_sales if total is None else total + (r.total_sales or 0)
+        expected[r.customer_id, r.sales_date_month] = (runs + 1, max(last, r.run_day), total)
+    got = {(r.customer_id, r.sales_date_month): (r.runs, r.last_run_day, r.total_sales) for r in merge.customer_mart_merge(tables, scratch).collect()}
+    assert got == expected and len(rows) == len(expected)
