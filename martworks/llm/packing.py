@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -11,65 +11,65 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from martworks.llm.words import packed_lists
 from martworks.session import new_work_dir
 from martworks.sources.tables import read_table
 
 END_ID = 1
-CACHED_PARTS = 1_000_000
-UNEVEN = re.compile(r"\s\s|\0|^\s|\s$")
+# How byte-level BPE splits a text before merging.
+WORDS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 BATCH_DOCS = 256
 BROADCAST_ROWS = 100_000
 PIECE = ("start", "length", "doc_tokens", "sequence_id", "offset", "ids")
 
 
-class PartEncoder:
-    """Token ids of texts by a ``tokenizers`` file, with the ids of recurring parts kept.
+@cache
+def encoding(path: str) -> tiktoken.Encoding:
+    """The byte-level BPE of a ``tokenizers`` file, for tiktoken: the same ids in half the time.
 
-    The file's split rule always parts a text before a blank that is followed
-    by anything but white space, so the ids of a text are those of such parts
-    in a row, and each part is encoded once while it stays in memory.
+    Such a file writes each byte as a printable character and numbers tokens
+    in the order of their merges, which is the order tiktoken merges in.
     """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-
-    def parts(self, text: str) -> list[str]:
-        """The text cut where the split rule cuts in any case; a part without a blank before it begins with a NUL.
-
-        Where white space stands alone that is before each blank and around each
-        line break, else before blanks that a word follows.
-        """
-        if UNEVEN.search(text):
-            return re.split(r" (?=[^\s\0])", "\0" + text)
-        return ("\0" + text.replace("\n", " \0\n \0")).split(" ")
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, ``width`` bytes each, with the end id."""
-        if len(self.known) > CACHED_PARTS:
-            self.known = {}
-        split = [self.parts(text) for text in texts]
-        new = list({p for parts in split for p in parts} - self.known.keys())
-        plain = [p[1:] if p[:1] == "\0" else " " + p for p in new]
-        for p, e in zip(new, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False), strict=True):
-            self.known[p] = np.array(e.ids, f"<u{self.width}").tobytes()
-        end = np.array([END_ID], f"<u{self.width}").tobytes()
-        return [b"".join([self.known[p] for p in parts]) + end for parts in split]
+    with open(path, encoding="utf-8") as file:
+        made = json.load(file)
+    merges = [m if isinstance(m, str) else " ".join(m) for m in made["model"]["merges"]]
+    vocab = made["model"]["vocab"]
+    ranks = [vocab[m.replace(" ", "")] for m in merges]
+    if made["pre_tokenizer"]["type"] != "ByteLevel" or ranks != sorted(ranks):
+        raise ValueError(f"{path} is not a byte-level BPE with ids in merge order")
+    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    other = [b for b in range(256) if b not in plain]
+    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
+    special = {t["content"] for t in made["added_tokens"]}
+    tokens = {bytes(byte[c] for c in token): i for token, i in vocab.items() if token not in special}
+    return tiktoken.Encoding(path, pat_str=WORDS, mergeable_ranks=tokens, special_tokens={})
 
 
 @cache
-def encoder(path: str) -> PartEncoder:
-    """One encoder for each process, so later tasks know the parts of earlier ones."""
-    return PartEncoder(path)
+def tokenizers_encoder(path: str) -> Tokenizer:
+    """The file as ``tokenizers`` runs it, with the strings of special tokens as ordinary text."""
+    made = Tokenizer.from_file(path)
+    made.encode_special_tokens = True
+    return made
+
+
+def token_ids(path: str, text: str, width: int) -> bytes:
+    """The ids of a text, ``width`` bytes each, with the end id."""
+    try:
+        ids = encoding(path).encode_to_numpy(text, disallowed_special=())
+    except ValueError:  # about a million blanks in a row are too many for tiktoken's pattern
+        ids = tokenizers_encoder(path).encode(text, add_special_tokens=False).ids
+    return np.append(ids, END_ID).astype(f"<u{width}").tobytes()
+
+
+def id_width(path: str) -> int:
+    """Bytes that hold any id of the file."""
+    return 2 if encoding(path).max_token_value < 1 << 16 else 4
 
 
 @dataclass
@@ -162,6 +162,7 @@ def pack_windows(
     id alone; null sources are a source; columns with those names are replaced.
     """
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "token-ids")
+    width = id_width(tokenizer)
     kept = [c for c in docs.columns if c != text and c not in PIECE]
     held = docs.select(
         F.struct(F.lit(0).alias("_"), *(docs[c] for c in kept)).alias("row"),
@@ -171,22 +172,21 @@ def pack_windows(
     kinds = f"row {held.schema['row'].dataType.simpleString()}, queue string"
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, sent = encoder(tokenizer), defaultdict(int)
+        sent = defaultdict(int)
         for batch in batches:
             for i in range(0, len(batch), BATCH_DOCS):
                 part = batch.slice(i, BATCH_DOCS)
-                ids = encode(part["text"].fill_null("").to_pylist())
+                ids = [token_ids(tokenizer, text, width) for text in part["text"].fill_null("").to_pylist()]
                 starts = []
                 for name, x in zip(part["queue"].to_pylist(), ids, strict=True):
                     starts.append(sent[name])
-                    sent[name] += len(x) // encode.width
+                    sent[name] += len(x) // width
                 columns = [part["row"], part["queue"], pa.array(ids, pa.binary()), pa.array(starts, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, names=["row", "queue", "ids", "start"])
 
     made = held.mapInArrow(tokenize, kinds + ", ids binary, start long").withColumn("task", F.spark_partition_id())
     made.write.option("compression", "zstd").parquet(folder)
     stored = spark.read.parquet(folder)
-    width = PartEncoder(tokenizer).width
     sums = stored.groupBy("task", "queue").agg(F.sum(F.expr(f"octet_length(ids) div {width}")).alias("tokens")).checkpoint()
     totals = {r[0]: r[1] for r in sums.groupBy("queue").agg(F.sum("tokens")).collect()}
     names = sorted(totals, key=lambda n: (n is None, n or ""))

@@ -182,9 +182,13 @@ def test_windows_hold_every_token_once(docs, empty):
     assert packing.pack_windows(empty, path).count() == 0
 
 
-@pytest.mark.parametrize("text", ["a  b", " x", "x \n y", "a\n\n\tb  ", "don't\nstop", "a  b", "\0a b", "é\r\nü", "1 2\t3"])
-def test_parts_give_the_tokenizers_own_ids(text):
+@pytest.mark.parametrize(
+    "text",
+    ["", "a  b", " x", "x \n y", "a\n\n\tb  ", "don't\nstop", "\0a b", "é\r\nü", "1 2\t3", "<|endoftext|>", "a" * 5000, " " * 1_500_000 + "a"],
+    ids=lambda text: repr(text[:12]),
+)
+def test_ids_are_those_of_the_tokenizers_library(text):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    made = packing.PartEncoder(path)
-    ids = np.frombuffer(made([text])[0], f"<u{made.width}").tolist()
-    assert ids[:-1] == made.tokenizer.encode(text, add_special_tokens=False).ids
+    width = packing.id_width(path)
+    ids = np.frombuffer(packing.token_ids(path, text, width), f"<u{width}").tolist()
+    assert ids == [*packing.tokenizers_encoder(path).encode(text, add_special_tokens=False).ids, packing.END_ID]
