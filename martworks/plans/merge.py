@@ -2,8 +2,8 @@
 
 A run loads the objects that arrived on one day, so a month that spans several
 runs has several partial totals. Each run's totals are kept in a log, one
-folder per month and run. Merging a run rewrites the months it touches from
-the log, so a run that is merged again, after a stop or because more objects
+folder per month and run. Merging rewrites the months that new runs touch from
+the log, once for all of them, so a run that is merged again, after a stop or because more objects
 arrived on its day, replaces its own share and is never counted twice. The
 objects merged so far are recorded beside the mart; a day without new ones is
 skipped.
@@ -46,29 +46,23 @@ def _replace_folders(df: DataFrame, path: str, *keys: str) -> None:
 
 
 def customer_mart_merge(tables: SalesTables, mart_root: str) -> DataFrame:
-    """Merge every run with new objects into the mart at ``mart_root``, in day order; return the mart."""
+    """Merge every run with new objects into the mart at ``mart_root``; return the mart."""
     spark = tables.landing_files.sparkSession
     mart, log, applied = (f"{mart_root}/{name}" for name in ("mart", "runs", "applied"))
     objects = accepted_objects(tables.landing_files).withColumn("run_day", F.to_date("modified_at"))
     fresh = objects.select("run_day", "path")
-    days_applied = set()
     if sinks.path_exists(spark, applied):
-        done = spark.read.schema("path string, run_day date").parquet(applied)
-        days_applied = {r[0] for r in done.select("run_day").distinct().collect()}
-        fresh = fresh.join(done, "path", "left_anti")
-    days = sorted(r[0] for r in fresh.select("run_day").distinct().collect())
+        fresh = fresh.join(spark.read.schema("path string, run_day date").parquet(applied), "path", "left_anti")
+    days = [r[0] for r in fresh.select("run_day").distinct().collect()]
     if days:
         pending = objects.where(F.col("run_day").isin(days))
         totals = run_totals(tables.with_files(pending.drop("run_day")))
         keyed = totals.withColumn("month", F.coalesce("sales_date_month", F.lit(NO_MONTH)))
         _replace_folders(keyed.repartition("month", "run_day"), log, "month", "run_day")
         logged = spark.read.schema(LOG).parquet(log)
-        touched = logged.where(F.col("run_day").isin(days)).groupBy("run_day").agg(F.collect_set("month")).collect()
-        months = dict(touched)
-        for day in days:
-            days_applied.add(day)
-            if day in months:
-                _merge_months(logged.where(F.col("run_day").isin(list(days_applied))), months[day], mart)
+        touched = logged.where(F.col("run_day").isin(days)).select("month").distinct().collect()
+        if touched:
+            _merge_months(logged, [r[0] for r in touched], mart)
         _replace_folders(pending.select("path", "run_day"), applied, "run_day")
     if not sinks.path_exists(spark, mart):
         return spark.createDataFrame([], CUMULATIVE)
@@ -76,7 +70,7 @@ def customer_mart_merge(tables: SalesTables, mart_root: str) -> DataFrame:
 
 
 def _merge_months(runs: DataFrame, months: list[str], mart: str) -> None:
-    """Rewrite these months of the mart from the runs merged so far."""
+    """Rewrite these months of the mart from the totals of all runs."""
     merged = (
         runs.where(F.col("month").isin(months))
         .groupBy("month", "customer_id")
