@@ -2,7 +2,7 @@
 
 A run loads the objects that arrived on one day, so a month that spans several
 runs has several partial totals. Each run's totals are kept in a log, one
-folder per month and run. Merging rewrites the months that new runs touch from
+folder per run. Merging rewrites the months that new runs touch from
 the log, once for all of them, so a run that is merged again, after a stop or because more objects
 arrived on its day, replaces its own share and is never counted twice. The
 objects merged so far are recorded beside the mart; a day without new ones is
@@ -58,7 +58,7 @@ def customer_mart_merge(tables: SalesTables, mart_root: str) -> DataFrame:
         pending = objects.where(F.col("run_day").isin(days))
         totals = run_totals(tables.with_files(pending.drop("run_day")))
         keyed = totals.withColumn("month", F.coalesce("sales_date_month", F.lit(NO_MONTH)))
-        _replace_folders(keyed.repartition("month", "run_day"), log, "month", "run_day")
+        _replace_folders(keyed.repartition("run_day"), log, "run_day")
         logged = spark.read.schema(LOG).parquet(log)
         touched = logged.where(F.col("run_day").isin(days)).select("month").distinct().collect()
         if touched:
