@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ SLOT_BITS = 18
 BANDS, BAND_SAMPLES = 7, 3
 STEP = 1 << 15
 VARIATES = 4096
+HUBS = 4
 
 
 def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -148,10 +150,11 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8, text: str = "text") -
 
     Equal texts are one item from the start. Items that share a band of
     weighted MinHash samples form a group; in each round a group's members are
-    compared with one of them, chosen by a hash, unless they are in its class
-    already. That takes as many comparisons as the group has members, and each
-    text meets other partners in other groups and rounds. Rounds go on until
-    one finds no further link.
+    compared with a few of them, its hubs, chosen by a hash, unless they are in
+    a hub's class already. A hub then leaves the group, as it has met everyone
+    there, and a group whose members are all in one class is done. So a round
+    takes a few comparisons a member, small groups are compared in full, and
+    rounds go on until one finds no further link.
 
     Null counts as the empty text. Texts without words have no shingles, so
     only equal ones share a class; texts of fewer than five words are one
@@ -171,30 +174,42 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8, text: str = "text") -
     shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(shared, "key").select("key", "node", F.col("node").alias("class")))
     sets = stored(keyed.select("node", "set").join(members.select("node").distinct(), "node").dropDuplicates(["node"]))
-    turn = 0
+    open_groups, every, turn = members, [], 0
     while True:
+        # The first round joins most copies with one hub a group; later ones take several hubs.
+        slot_of = F.pmod(F.xxhash64("node"), F.lit(HUBS if turn else 1))
         order = F.xxhash64(F.lit(turn), "key", "node")
-        hubs = members.groupBy("key").agg(F.min(F.struct(order.alias("o"), "node", "class")).alias("hub"))
+        mixed_groups = open_groups.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+        hubs = (
+            open_groups.groupBy("key", slot_of.alias("slot"))
+            .agg(F.min(F.struct(order.alias("o"), "node", "class")).alias("hub"))
+            .join(mixed_groups.where("low != high"), "key")
+            .groupBy("key")
+            .agg(F.collect_list(F.struct("hub.node", "hub.class")).alias("hubs"))
+        )
+        met = stored(open_groups.join(hubs, "key"))
         pairs = stored(
-            members.join(hubs, "key")
+            met.select("node", "class", F.explode("hubs").alias("hub"))
             .where("class != hub.class")
             .select(
                 F.least("node", "hub.node").alias("a"),
                 F.greatest("node", "hub.node").alias("b"),
-                F.struct("class", F.col("hub.class").alias("hub")).alias("classes"),
+                F.struct(F.least("class", "hub.class").alias("a"), F.greatest("class", "hub.class").alias("b")).alias("classes"),
             )
             .dropDuplicates(["a", "b"])
         )
         found = similar(pairs.select("a", "b"), sets, idf, least).join(pairs, ["a", "b"])
-        links = stored(found.select(F.col("classes.class").alias("a"), F.col("classes.hub").alias("b")).distinct())
-        if links.isEmpty():
+        links = stored(found.select("classes.*").distinct())
+        if links.isEmpty() and (turn or pairs.isEmpty()):
             break
+        every.append(links)
         merged = linked_classes(links).select(F.col("item").alias("class"), F.col("class").alias("merged"))
-        members = stored(
-            members.join(merged, "class", "left").select("key", "node", F.coalesce("merged", "class").alias("class"))
-        )
+        rest = met.where(~F.array_contains(F.col("hubs.node"), F.col("node"))).select("key", "node", "class")
+        open_groups = stored(rest.join(merged, "class", "left").select("key", "node", F.coalesce("merged", "class").alias("class")))
         turn += 1
-    named = members.select(F.col("node").alias("_item"), F.col("class").alias("_class")).distinct()
+    # Classes are named by texts, so the links between classes link all texts.
+    links = reduce(DataFrame.union, every) if every else members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+    named = linked_classes(links).select(F.col("item").alias("_item"), F.col("class").alias("_class"))
     rows = docs.select(*(c for c in docs.columns if c not in (text, "class")), node.alias("class"))
     return rows.join(named, F.col("class") == F.col("_item"), "left").select(
         *(c for c in rows.columns if c != "class"), F.coalesce("_class", "class").alias("class")
