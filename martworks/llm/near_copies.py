@@ -22,6 +22,7 @@ BANDS, BAND_SAMPLES = 7, 3
 STEP = 1 << 15
 VARIATES = 4096
 HUBS = 4
+RARE = 1.05
 
 
 def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,11 +43,17 @@ def slot(hashes: np.ndarray) -> np.ndarray:
 
 
 def inverse_frequencies(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """ln(documents / documents with the shingle) for every counter, at least 0.05.
+    """The weight of a shingle for every counter: from 1 if all documents have it to ``RARE`` if one has it.
+
+    In between, it grows with ln(documents / documents with the shingle). The
+    copies of a text count as documents too, so in a wide range many copies
+    would make their common wording light and the few words that differ heavy.
+    With this one, a pair with a plain Jaccard similarity of 0.81 always has a
+    weighted one of 0.8.
 
     Document frequencies of all documents are summed in 2 ** 18 counters, so
     the table has one size for every corpus. Rare shingles share a counter and
-    get about the same weight; frequent ones, such as boilerplate, stand out.
+    get about the same weight.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,7 +67,8 @@ def inverse_frequencies(docs: DataFrame, text: str = "text") -> np.ndarray:
     sums = docs.select(text).mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
     found = np.ones(1 << SLOT_BITS)
     found[sums["slot"].to_numpy(np.int64)] = sums["n"].to_numpy(np.int64)
-    return np.maximum(np.log(max(docs.count(), 1) / found), 0.05).astype(np.float32)
+    total = max(docs.count(), 2)
+    return (1 + (RARE - 1) * np.log(np.maximum(total / found, 1)) / np.log(total)).astype(np.float32)
 
 
 def variates(seed: int = 3) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

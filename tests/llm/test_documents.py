@@ -110,16 +110,23 @@ def test_near_copies_share_a_class(docs, empty):
 
 def test_near_copies_in_a_chain_share_a_class(spark):
     versions = [[f"word{i}" for i in range(400)]]
-    for turn in range(12):  # each version changes another fortieth of the text, so the ends of the chain differ
-        changed = range(turn * 10, turn * 10 + 10)
+    for turn in range(12):  # each version changes another twentieth of the text, so the ends of the chain differ
+        changed = range(turn * 20, turn * 20 + 20)
         versions.append([f"turn{turn}x{i}" if i in changed else w for i, w in enumerate(versions[-1])])
-    # Unrelated texts, without which shingles of the chain would count as frequent and weigh little.
-    others = [(i, " ".join(f"other{i}x{j}" for j in range(20))) for i in range(99, 500)]
-    rows = [(i, " ".join(v)) for i, v in enumerate(versions)] + others
+    rows = [(i, " ".join(v)) for i, v in enumerate(versions)] + [(99, " ".join(f"other{i}" for i in range(400)))]
     found = {r.doc_id: r["class"] for r in near_copies.near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert len({found[i] for i in range(13)}) == 1 and found[99] != found[0]
 
 
+def test_many_near_copies_share_a_class(spark):
+    words, texts = prose(100, 50).split(), [prose(100, seed) for seed in range(100, 300)]
+    for i in range(100):  # a third of all texts, each with a word of its own
+        texts.append(" ".join([*words[:i], f"own{i}", *words[i + 1 :]]))
+    rows = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    found = {r.doc_id: r["class"] for r in near_copies.near_copy_classes(rows).collect()}
+    assert len({found[i] for i in range(200, 300)}) == 1 and len(set(found.values())) == 201
+
+
 def test_classes_follow_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     found = {r.item: r["class"] for r in linked_classes(links).collect()}
