@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType
 
 from martworks.llm.classes import linked_classes
 from martworks.llm.stored import stored
@@ -123,11 +123,76 @@ def weighted_sets(bounds: np.ndarray, hashes: np.ndarray, counts: np.ndarray) ->
 
 
 def keys_and_sets(texts: pa.Array, idf: np.ndarray) -> list[pa.Array]:
-    """The band keys (none without words) and the weighted set of each text."""
+    """The band keys (none without words), the weighted set and the mean weight of each text's shingles."""
     found = terms(texts)
     keys = np.zeros(0, np.int64) if not len(found[1]) else band_keys(*found, idf).ravel()
     offsets = np.append(0, np.cumsum((np.diff(found[0]) > 0) * BANDS))
-    return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys)), weighted_sets(*found)]
+    weights = np.append(0, np.cumsum(idf[slot(found[1])], dtype=np.float64))[found[0]]
+    mean = np.diff(weights) / np.maximum(np.diff(found[0]), 1)
+    return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys)), weighted_sets(*found), pa.array(mean)]
+
+
+def rare_values(sets: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
+    """The rarest values of each set, enough to find all similar sets: ``value``, ``node``, ``class``, ``size``, ``rest``, ``short``.
+
+    Two sets with a weighted Jaccard similarity of ``least`` have so much in
+    common that, with the values of both in one order, the first common one
+    comes before the last ``least`` of the heavier set and before the last
+    2 ``least`` / (1 + ``least``) of the lighter one. ``short`` marks the values
+    before the latter, ``rest`` is the weight from the value on. In the order of
+    rarity, few other sets have these values.
+    """
+    weight = sets.sparkSession.sparkContext.broadcast(idf)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        low = np.uint32((1 << SLOT_BITS) - 1)
+        for batch in batches:
+            for i in range(0, len(batch), 1024):
+                part = batch.slice(i, 1024)
+                values, sizes, rests, short = [], [], [], []
+                for x in part["set"]:
+                    x = np.unique(np.frombuffer(x.as_buffer(), np.uint32))
+                    w = weight.value[x & low].astype(np.float64)
+                    order = np.lexsort((x, -w))
+                    rest = w.sum() - np.append(0, np.cumsum(w[order])[:-1])  # the weight from each value on
+                    taken = rest >= (least - 1e-6) * w.sum()
+                    values.append(x[order][taken].astype(np.int64))
+                    short.append(rest[taken] >= (2 * least / (1 + least) - 1e-6) * w.sum())
+                    sizes.append(w.sum())
+                    rests.append(rest[taken])
+                counts = [len(v) for v in values]
+                rows = part.select(["node", "class"]).take(pa.array(np.repeat(np.arange(len(part)), counts)))
+                made = [np.concatenate(values), np.repeat(sizes, counts), np.concatenate(rests), np.concatenate(short)]
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, *map(pa.array, made)], names=["node", "class", "value", "size", "rest", "short"]
+                )
+
+    return sets.select("node", "class", "set").mapInArrow(pick, "node binary, class binary, value long, size double, rest double, short boolean")
+
+
+def pairs_with_rare_values(sets: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
+    """All pairs of sets of different classes that can have a similarity of ``least``, and some more."""
+    values = stored(rare_values(sets, idf, least))
+    shared = values.groupBy("value").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    values = stored(values.join(shared.select("value"), "value"))
+    lighter = values.where("short").select("value", *(F.col(c).alias(f"{c}_b") for c in ("node", "class", "size", "rest")))
+    # At the first common value, both must have enough left for all that similar sets have in common.
+    enough = (F.col("size") + F.col("size_b")) * (least / (1 + least) - 1e-6)
+    fits = (F.col("size_b") <= F.col("size") * (1 + 1e-6)) & (F.least("rest", "rest_b") >= enough)
+    return class_pairs(values.join(lighter, "value").where(fits), "node_b", "class_b")
+
+
+def class_pairs(met: DataFrame, node: str, class_: str) -> DataFrame:
+    """Each pair of texts of different classes once (``a``, ``b``), with their ``classes``."""
+    return (
+        met.where(F.col("class") != F.col(class_))
+        .select(
+            F.least("node", node).alias("a"),
+            F.greatest("node", node).alias("b"),
+            F.struct(F.least("class", class_).alias("a"), F.greatest("class", class_).alias("b")).alias("classes"),
+        )
+        .dropDuplicates(["a", "b"])
+    )
 
 
 def similar(pairs: DataFrame, sets: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
@@ -153,16 +218,24 @@ def similar(pairs: DataFrame, sets: DataFrame, idf: np.ndarray, least: float) ->
     return joined.select("a", "b", "set_a", "set_b").mapInArrow(test, f"{kind}, similarity double").where(F.col("similarity") >= least)
 
 
+def links_between(pairs: DataFrame, sets: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
+    """The classes (``a``, ``b``) that a pair of similar texts links."""
+    return similar(pairs.select("a", "b"), sets, idf, least).join(pairs, ["a", "b"]).select("classes.*").distinct()
+
+
 def near_copy_classes(docs: DataFrame, least: float = 0.8, text: str = "text") -> DataFrame:
     """Replace the text by ``class``: equal for documents whose texts are equal or nearly so, directly or in a chain.
 
     Equal texts are one item from the start. Items that share a band of
     weighted MinHash samples form a group; in each round a group's members are
-    compared with a few of them, its hubs, chosen by a hash, unless they are in
-    a hub's class already. A hub then leaves the group, as it has met everyone
-    there, and a group whose members are all in one class is done. So a round
-    takes a few comparisons a member, small groups are compared in full, and
-    rounds go on until one finds no further link.
+    compared with a few of them, its hubs, unless they are in a hub's class
+    already. Hubs are the texts with the fewest words of their own, as the
+    original of many copies is. A hub then leaves the group, as it has met
+    everyone there, and a group whose members are all in one class is done.
+    Rounds join large groups of copies at a few comparisons a member, and go on
+    while at least one comparison in ten joins two classes. Whatever is left in
+    groups of several classes is then compared wherever two texts share rare
+    shingles, which all pairs similar enough do, so no such pair is missed.
 
     Null counts as the empty text. Texts without words have no shingles, so
     only equal ones share a class; texts of fewer than five words are one
@@ -172,52 +245,44 @@ def near_copy_classes(docs: DataFrame, least: float = 0.8, text: str = "text") -
     weight = docs.sparkSession.sparkContext.broadcast(idf)
     node = F.unhex(F.md5(F.coalesce(docs[text], F.lit("")).cast("binary")))
     texts = docs.select(node.alias("node"), docs[text].alias("text"))
-    made = {"keys": ArrayType(LongType()), "set": BinaryType()}
+    made = {"keys": ArrayType(LongType()), "set": BinaryType(), "mean": DoubleType()}
     folder = new_work_dir(docs.sparkSession, "near-copies")
     with_text_columns(texts, "text", made, lambda t: keys_and_sets(t, weight.value)).write.option(
         "compression", "none"
     ).parquet(folder)
     keyed = docs.sparkSession.read.parquet(folder)
-    members = keyed.select("node", F.explode("keys").alias("key")).distinct()
+    members = keyed.select("node", "mean", F.explode("keys").alias("key")).dropDuplicates(["node", "key"])
     shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(members.join(shared, "key").select("key", "node", F.col("node").alias("class")))
+    members = stored(members.join(shared, "key").select("key", "node", "mean", F.col("node").alias("class")))
     sets = stored(keyed.select("node", "set").join(members.select("node").distinct(), "node").dropDuplicates(["node"]))
     open_groups, every, turn = members, [], 0
     while True:
         # The first round joins most copies with one hub a group; later ones take several hubs.
         slot_of = F.pmod(F.xxhash64("node"), F.lit(HUBS if turn else 1))
-        order = F.xxhash64(F.lit(turn), "key", "node")
         mixed_groups = open_groups.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
         hubs = (
             open_groups.groupBy("key", slot_of.alias("slot"))
-            .agg(F.min(F.struct(order.alias("o"), "node", "class")).alias("hub"))
+            .agg(F.min(F.struct("mean", "node", "class")).alias("hub"))
             .join(mixed_groups.where("low != high"), "key")
             .groupBy("key")
             .agg(F.collect_list(F.struct("hub.node", "hub.class")).alias("hubs"))
         )
         met = stored(open_groups.join(hubs, "key"))
-        pairs = stored(
-            met.select("node", "class", F.explode("hubs").alias("hub"))
-            .where("class != hub.class")
-            .select(
-                F.least("node", "hub.node").alias("a"),
-                F.greatest("node", "hub.node").alias("b"),
-                F.struct(F.least("class", "hub.class").alias("a"), F.greatest("class", "hub.class").alias("b")).alias("classes"),
-            )
-            .dropDuplicates(["a", "b"])
-        )
-        found = similar(pairs.select("a", "b"), sets, idf, least).join(pairs, ["a", "b"])
-        links = stored(found.select("classes.*").distinct())
-        if links.isEmpty() and (turn or pairs.isEmpty()):
-            break
+        pairs = stored(class_pairs(met.select("node", "class", F.explode("hubs").alias("hub")), "hub.node", "hub.class"))
+        links = stored(links_between(pairs, sets, idf, least))
         every.append(links)
         merged = linked_classes(links).select(F.col("item").alias("class"), F.col("class").alias("merged"))
-        rest = met.where(~F.array_contains(F.col("hubs.node"), F.col("node"))).select("key", "node", "class")
-        open_groups = stored(rest.join(merged, "class", "left").select("key", "node", F.coalesce("merged", "class").alias("class")))
+        rest = met.where(~F.array_contains(F.col("hubs.node"), F.col("node"))).select("key", "node", "mean", "class")
+        open_groups = stored(rest.join(merged, "class", "left").select("key", "node", "mean", F.coalesce("merged", "class").alias("class")))
         turn += 1
+        if links.count() * 10 < pairs.count() or links.isEmpty():
+            break
+    mixed_groups = open_groups.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    rest = open_groups.join(mixed_groups.select("key"), "key").select("node", "class").distinct()
+    pairs = stored(pairs_with_rare_values(sets.join(rest, "node"), idf, least))
+    every.append(stored(links_between(pairs, sets, idf, least)))
     # Classes are named by texts, so the links between classes link all texts.
-    links = reduce(DataFrame.union, every) if every else members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    named = linked_classes(links).select(F.col("item").alias("_item"), F.col("class").alias("_class"))
+    named = linked_classes(reduce(DataFrame.union, every)).select(F.col("item").alias("_item"), F.col("class").alias("_class"))
     rows = docs.select(*(c for c in docs.columns if c not in (text, "class")), node.alias("class"))
     return rows.join(named, F.col("class") == F.col("_item"), "left").select(
         *(c for c in rows.columns if c != "class"), F.coalesce("_class", "class").alias("class")

@@ -127,6 +127,14 @@ def test_many_near_copies_share_a_class(spark):
     assert len({found[i] for i in range(200, 300)}) == 1 and len(set(found.values())) == 201
 
 
+def test_near_copies_among_pages_of_one_template_share_a_class(spark):
+    template, texts = prose(82, 60), [prose(18, seed) for seed in range(1000, 1300)]
+    texts += [f"{' '.join(t.split()[:10])} {prose(8, 2000 + i)}" for i, t in enumerate(texts[:20])]
+    rows = spark.createDataFrame(((i, f"{template} {t}") for i, t in enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r["class"] for r in near_copies.near_copy_classes(rows).collect()}
+    assert all(found[i] == found[300 + i] for i in range(20)) and len(set(found.values())) == 300
+
+
 def test_classes_follow_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     found = {r.item: r["class"] for r in linked_classes(links).collect()}
