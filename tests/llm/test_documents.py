@@ -153,6 +153,13 @@ def test_shared_passage_stays_once(spark, empty):
     assert passages.shared_passages(empty).count() == 0
 
 
+def test_whole_copies_in_other_scripts_are_reported(spark, scratch):
+    texts = [" ".join(f"слово{'абвгдежзик'[i % 10]}" for i in range(60))] * 2 + ["été à " * 20] * 2
+    spark.createDataFrame(enumerate(texts), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = passages.repeated_passages(spark, scratch).collect()
+    assert [(r.doc_id, r.words, r.other_doc_id) for r in found] == [(1, 60, 0)]
+
+
 def test_model_finds_held_out_insults(spark, empty):
     """The marked words are made up and stand for insults."""
     texts = [(i, prose(40, i) + (" vile grubber" if i % 4 == 0 else "")) for i in range(1200)]
