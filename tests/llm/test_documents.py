@@ -153,6 +153,16 @@ def test_shared_passage_stays_once(spark, empty):
     assert passages.shared_passages(empty).count() == 0
 
 
+def test_passages_meet_past_a_text_with_the_same_few_words(spark):
+    passage, phrase = prose(60, 2), prose(5, 3)
+    # Many unlike texts share a phrase with the two that share a whole passage.
+    shared = " ".join([*passage.split()[:30], phrase, *passage.split()[30:]])
+    texts = [f"{prose(40, 100 + i)} {phrase} {prose(40, 500 + i)}" for i in range(200)]
+    texts += [f"{prose(60, 900 + i)} {shared} {prose(60, 950 + i)}" for i in range(20)]
+    found = passages.shared_passages(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()
+    assert len({r.node for r in found}) == 19 and all(r.words == 65 for r in found)
+
+
 def test_whole_copies_in_other_scripts_are_reported(spark, scratch):
     texts = [" ".join(f"слово{'абвгдежзик'[i % 10]}" for i in range(60))] * 2 + ["été à " * 20] * 2
     spark.createDataFrame(enumerate(texts), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
