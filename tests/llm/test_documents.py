@@ -163,6 +163,13 @@ def test_passages_meet_past_a_text_with_the_same_few_words(spark):
     assert len({r.node for r in found}) == 19 and all(r.words == 65 for r in found)
 
 
+def test_passage_with_a_word_left_out_is_shared(spark):
+    words = prose(60, 2).split()
+    texts = [f"{prose(80, 3)} {' '.join(words)}", f"{prose(70, 4)} {' '.join(words[:30] + words[31:])} {prose(70, 5)}"]
+    found = passages.shared_passages(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()
+    assert len(found) == 1 and found[0].words in (59, 60)
+
+
 def test_whole_copies_in_other_scripts_are_reported(spark, scratch):
     texts = [" ".join(f"слово{'абвгдежзик'[i % 10]}" for i in range(60))] * 2 + ["été à " * 20] * 2
     spark.createDataFrame(enumerate(texts), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
