@@ -154,13 +154,15 @@ def test_shared_passage_stays_once(spark, empty):
 
 
 def test_passages_meet_past_a_text_with_the_same_few_words(spark):
-    passage, phrase = prose(60, 2), prose(5, 3)
-    # Many unlike texts share a phrase with the two that share a whole passage.
-    shared = " ".join([*passage.split()[:30], phrase, *passage.split()[30:]])
-    texts = [f"{prose(40, 100 + i)} {phrase} {prose(40, 500 + i)}" for i in range(200)]
-    texts += [f"{prose(60, 900 + i)} {shared} {prose(60, 950 + i)}" for i in range(20)]
+    texts, n = [], 0
+    for seed in range(5):
+        words = prose(50, seed).split()
+        texts += [f"{prose(60, 100 + 2 * seed + i)} {' '.join(words)} {prose(60, 200 + 2 * seed + i)}" for i in range(2)]
+        for i in range(46 * 4):  # unlike texts, each with five words of the passage
+            n += 2
+            texts.append(f"{prose(40, 1000 + n)} {' '.join(words[i // 4 : i // 4 + 5])} {prose(40, 1001 + n)}")
     found = passages.shared_passages(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()
-    assert len({r.node for r in found}) == 19 and all(r.words == 65 for r in found)
+    assert [r.words for r in found] == [50] * 5
 
 
 def test_passage_with_a_word_left_out_is_shared(spark):
