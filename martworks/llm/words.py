@@ -129,8 +129,8 @@ def per_text(bounds: np.ndarray, values: np.ndarray, kind: np.ufunc, empty: floa
     return out
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of about ``BATCH_BYTES`` of text; a longer text is a part of its own."""
+def text_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch, whose first column is no text, in parts of about ``BATCH_BYTES`` of text; a longer text is a part of its own."""
     size = sum(np.asarray(pc.binary_length(c).fill_null(0), np.int64) for c in batch.columns[1:])
     part = np.cumsum(size) // BATCH_BYTES
     cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1)) if len(part) else [0]
@@ -156,7 +156,7 @@ def with_text_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch):
+            for part in text_slices(batch):
                 columns = [part.column(0), *make(*part.columns[1:])]
                 yield pa.RecordBatch.from_arrays(columns, names=["row", *made])
 
