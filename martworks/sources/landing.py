@@ -1,39 +1,32 @@
-"""Read a landing folder of CSV sales files into the listing and raw-line tables.
+"""List a landing folder of CSV sales files.
 
 ``list_landing_objects`` lists every object under a folder with Spark's
 binary-file source, selecting path, length and modification time only, so
 no file content is loaded; the header of each CSV object is then read from
 a bounded prefix of the object (its first line) inside the tasks.
 
-``read_landed_lines`` turns the CSV objects into one row per data line with
-the raw text cells, keyed by path and line number. Objects are spread over
-tasks by path and each task streams its objects line by line, emitting
-Arrow batches, so no object is ever held whole in memory.
-
-Both produce exactly the tables the load jobs read (``landing_files`` and
-``landed_sales``), so a folder of real files and a pre-built table are
-interchangeable. Spark's binary-file listing skips zero-byte objects and
-names starting with '_' or '.'.
+The result is the table ``landing_files`` that the load jobs read;
+``martworks.sources.csv_files`` reads the lines of the listed objects. Spark's
+binary-file listing skips zero-byte objects and names starting with '_' or '.'.
 """
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from martworks.contract import MANDATORY_COLUMNS, MANIFEST_SCHEMA
+from martworks.contract import MANIFEST_SCHEMA
 
 # Bytes read at a time until the header line ends.
 HEADER_READ_BYTES = 1 << 16
-# Lines per emitted batch when streaming an object.
-LINES_PER_BATCH = 50_000
 
 
 def _open(path: str):
     import pyarrow.fs as pafs
 
-    fs, inner = pafs.FileSystem.from_uri(path)
+    fs, inner = pafs.FileSystem.from_uri(quote(path, safe=":/@"))
     return fs.open_input_stream(inner)
 
 
@@ -70,59 +63,3 @@ def list_landing_objects(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     return objects.mapInPandas(_read_headers, MANIFEST_SCHEMA)
-
-
-def _lines_schema(extras) -> T.StructType:
-    fields = [T.StructField("path", T.StringType()), T.StructField("line_no", T.IntegerType())]
-    fields += [T.StructField(c, T.StringType()) for c in (*MANDATORY_COLUMNS, *extras)]
-    return T.StructType(fields)
-
-
-def _read_lines(columns):
-    def run(batches):
-        import csv
-        import io
-
-        import pandas as pd
-
-        for pdf in batches:
-            for path, header in zip(pdf["path"], pdf["header"]):
-                if header is None or len(header) == 0:
-                    continue
-                header = list(header)
-                positions = {c: header.index(c) for c in columns if c in header}
-                rows = []
-                with _open(path) as stream:
-                    text = io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")
-                    reader = csv.reader(text)
-                    next(reader, None)
-                    for line_no, cells in enumerate(reader, start=2):
-                        row = {"path": path, "line_no": line_no}
-                        for c in columns:
-                            i = positions.get(c)
-                            row[c] = None if i is None else (cells[i] if i < len(cells) else "")
-                        rows.append(row)
-                        if len(rows) >= LINES_PER_BATCH:
-                            yield pd.DataFrame(rows, columns=["path", "line_no", *columns])
-                            rows = []
-                if rows:
-                    yield pd.DataFrame(rows, columns=["path", "line_no", *columns])
-
-    return run
-
-
-def read_landed_lines(listing: DataFrame, extra_columns: list[str] | None = None, partitions: int | None = None) -> DataFrame:
-    """One row per data line of every CSV object in ``listing``, cells as raw text.
-
-    A cell is NULL exactly when its column is absent from the object's header.
-    Columns beside the mandatory ones are ``extra_columns``, by default every
-    other name that any header has.
-    """
-    spark = listing.sparkSession
-    if extra_columns is None:
-        names = listing.select(F.explode("header").alias("name")).where(~F.col("name").isin(*MANDATORY_COLUMNS, "path", "line_no"))
-        extra_columns = sorted(r.name for r in names.distinct().collect())
-    columns = [*MANDATORY_COLUMNS, *extra_columns]
-    n = partitions or spark.sparkContext.defaultParallelism
-    csv_objects = listing.where(F.col("header").isNotNull()).select("path", "header").repartition(n, "path")
-    return csv_objects.mapInPandas(_read_lines(columns), _lines_schema(extra_columns))

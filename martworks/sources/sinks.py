@@ -138,25 +138,3 @@ def jdbc_read(spark: SparkSession, url: str, table: str, properties: dict | None
     """Read a whole database table (predicate pushdown off: Derby CLOB text cannot be compared)."""
     options = {"pushDownPredicate": "false", **{k: str(v) for k, v in (properties or {}).items()}}
     return spark.read.options(**options).jdbc(url, table)
-
-
-def jdbc_read_partitioned(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    column: str,
-    lower_bound: int,
-    upper_bound: int,
-    num_partitions: int,
-    properties: dict | None = None,
-) -> DataFrame:
-    """Read a database table in ``num_partitions`` parallel range queries on a numeric column."""
-    return spark.read.jdbc(
-        url,
-        table,
-        column=column,
-        lowerBound=lower_bound,
-        upperBound=upper_bound,
-        numPartitions=num_partitions,
-        properties={k: str(v) for k, v in (properties or {}).items()},
-    )
