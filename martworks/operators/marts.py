@@ -9,7 +9,7 @@ month group holds at most the store's sellers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martworks.contract import INCENTIVE_RATE, MONEY
@@ -106,8 +106,17 @@ def salesperson_monthly_sales(known: DataFrame, dims: Dimensions) -> DataFrame:
     )
 
 
-def _store_month_window():
-    return Window.partitionBy("store_id", "sales_month").orderBy(F.col("total_sales").desc_nulls_last())
+def _store_month_window(*within: str):
+    return Window.partitionBy(*within, "store_id", "sales_month").orderBy(F.col("total_sales").desc_nulls_last())
+
+
+def top_seller_incentive(*within: str, rate=INCENTIVE_RATE) -> Column:
+    """A share of ``total_sales`` (half-up, 2 places) for the top seller of a store and month, 0 for all others.
+
+    ``within`` names columns that the ranking is also split by.
+    """
+    first = F.rank().over(_store_month_window(*within)) == 1
+    return F.when(first, F.round(F.col("total_sales") * F.lit(rate), 2)).otherwise(F.lit(0)).cast(MONEY)
 
 
 def store_month_rank(salesperson_totals: DataFrame) -> DataFrame:
@@ -123,17 +132,8 @@ def store_month_rank(salesperson_totals: DataFrame) -> DataFrame:
 
 def sales_team_incentive(salesperson_totals: DataFrame, rate=INCENTIVE_RATE) -> DataFrame:
     """Each seller's monthly total with the top seller's incentive (half-up, 2 places)."""
-    ranked = salesperson_totals.withColumn("_rank", F.rank().over(_store_month_window()))
-    incentive = F.when(
-        F.col("_rank") == 1, F.round(F.col("total_sales") * F.lit(rate), 2)
-    ).otherwise(F.lit(0))
-    return ranked.select(
-        "store_id",
-        "sales_person_id",
-        "full_name",
-        "sales_month",
-        "total_sales",
-        incentive.cast(MONEY).alias("incentive"),
+    return salesperson_totals.select(
+        "store_id", "sales_person_id", "full_name", "sales_month", "total_sales", top_seller_incentive(rate=rate).alias("incentive")
     )
 
 

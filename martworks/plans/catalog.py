@@ -16,9 +16,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from martworks.operators import baskets, conform, enrich, gates, graphs, ledger, marts, models, reports, sketches
-from martworks.plans import load_run, merge, publish
+from martworks.plans import load_run, merge, publish, runs
 from martworks.plans.batch import SalesBatch
-from martworks.session import new_work_dir
+from martworks.session import ensure_checkpoint_dir, new_work_dir
 from martworks.streaming import ingest
 from martworks.sources import sinks
 from martworks.sources.tables import load_tables
@@ -492,6 +492,33 @@ def customer_mart_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge.customer_mart_merge(load_tables(spark, base_dir), new_work_dir(spark, "customer_mart_merge"))
 
 
+# Several runs -------------------------------------------------------------------------
+
+
+def true_monthly_totals_from_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive each arrival day as a run; both summary marts with true month totals over all archived runs."""
+    out = new_work_dir(spark, "true_monthly_totals_from_archive")
+    return runs.totals_from_archive(load_tables(spark, base_dir), f"{out}/archive")
+
+
+def incentive_true_up(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the separate runs paid each seller as incentive, what the month earns, and the difference."""
+    t = load_tables(spark, base_dir)
+    return runs.incentive_true_up(runs.fact_by_run(t), runs.dimensions_of(t))
+
+
+def run_revenue_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every landed line of each run by outcome, with the money involved."""
+    ensure_checkpoint_dir(spark)
+    return runs.run_revenue_reconciliation(load_tables(spark, base_dir))
+
+
+def resend_corrected_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each store's monthly revenue without the files that were sent twice."""
+    ensure_checkpoint_dir(spark)
+    return runs.resend_corrected_sales(load_tables(spark, base_dir))
+
+
 # Streaming (each job runs its stream to the end of the available input) --------------
 
 
