@@ -43,6 +43,11 @@ def parse_date_cell(c) -> Column:
     return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 
+def exact_date(c) -> Column:
+    """A real calendar date written exactly yyyy-MM-dd, without any blank; anything else is NULL."""
+    return F.when(_col(c).rlike(ISO_DATE_PATTERN), F.try_to_date(_col(c), "yyyy-MM-dd"))
+
+
 def month_key(c) -> Column:
     """yyyy-MM text of a date; NULL for a NULL date."""
     return F.date_format(_col(c), "yyyy-MM")

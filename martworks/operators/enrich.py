@@ -209,6 +209,8 @@ def on_enriched(body: str) -> str:
     from martworks.operators.conform import CONFORMED_FACT_CTES
 
     body = body.strip()
+    if body.upper().startswith("WITH RECURSIVE "):
+        return "WITH RECURSIVE " + CONFORMED_FACT_CTES + "," + ENRICHED_CTES + "," + body[15:]
     if body.upper().startswith("WITH "):
         return "WITH " + CONFORMED_FACT_CTES + "," + ENRICHED_CTES + "," + body[5:]
     return "WITH " + CONFORMED_FACT_CTES + "," + ENRICHED_CTES + body

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martworks.contract import MONEY
+from martworks.operators.enrich import on_enriched
 from martworks.operators.sizing import broadcast_if_bounded
 from martworks.session import ensure_checkpoint_dir
 
@@ -104,3 +106,55 @@ def customer_duplicate_groups(shoppers: DataFrame) -> DataFrame:
             break
     sizes = nodes.groupBy("label").agg(F.count(F.lit(1)).alias("group_size")).where(F.col("group_size") >= 2)
     return nodes.join(sizes, "label").select("customer_id", F.col("label").alias("group_id"), "group_size")
+
+
+def customer_golden_records(shoppers: DataFrame, sums: DataFrame) -> DataFrame:
+    """One record per person: merged contact details and what all the person's ids bought.
+
+    ``sums`` has ``lines`` and ``total_sales`` by ``customer_id``. Each detail
+    comes from the record with the latest joining date that has it, of several
+    the one with the largest id; records without a date come last.
+    """
+    groups = customer_duplicate_groups(shoppers).select("customer_id", "group_id")
+    newest = F.struct(F.coalesce("customer_joining_date", F.lit("0001-01-01").cast("date")), F.col("customer_id"))
+    detail = lambda c: F.max_by(c, F.when(F.col(c).isNotNull(), newest)).alias(c)
+    return (
+        shoppers.join(groups, "customer_id", "left")
+        .join(sums.groupBy("customer_id").agg(F.sum("lines").alias("lines"), F.sum("total_sales").alias("total_sales")), "customer_id", "left")
+        .groupBy(F.coalesce("group_id", "customer_id").alias("person_id"))
+        .agg(
+            F.array_sort(F.collect_list("customer_id")).alias("customer_ids"),
+            *map(detail, ("first_name", "last_name", "address", "pincode", "phone_number")),
+            F.min("customer_joining_date").alias("customer_joining_date"),
+            F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
+            F.sum("total_sales").cast(MONEY).alias("total_sales"),
+        )
+    )
+
+
+# Reference SQL (DuckDB): walks the links from every customer to all others of the same person.
+PERSONS_SQL = """
+keyed AS (
+  SELECT customer_id, nullif(nullif(replace(phone_number, ' ', ''), ''), '0000000000') AS phone,
+         [lower(trim(first_name)), lower(trim(last_name)), pincode] AS names
+  FROM shoppers
+),
+links AS (
+  SELECT a.customer_id AS a, b.customer_id AS b FROM keyed a JOIN keyed b ON a.phone = b.phone
+  UNION SELECT a.customer_id, b.customer_id FROM keyed a JOIN keyed b ON a.names = b.names
+  WHERE a.names[1] IS NOT NULL AND a.names[2] IS NOT NULL AND a.names[3] IS NOT NULL
+),
+reached(a, b) AS (
+  SELECT customer_id, customer_id FROM shoppers UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a
+),
+persons AS (SELECT a AS customer_id, min(b) AS person_id FROM reached GROUP BY a)
+"""
+
+# The contact details are left out: which record supplies them is a rule of the job, tested on its own.
+CUSTOMER_GOLDEN_RECORDS_SQL = on_enriched("WITH RECURSIVE " + PERSONS_SQL.strip() + """,
+sums AS (SELECT customer_id, count(*) AS lines, sum(total_cost) AS total FROM enriched GROUP BY customer_id)
+SELECT p.person_id, list(p.customer_id ORDER BY p.customer_id) AS customer_ids, min(c.customer_joining_date) AS customer_joining_date,
+       coalesce(sum(s.lines), 0) AS lines, sum(s.total) AS total_sales
+FROM persons p JOIN shoppers c ON p.customer_id = c.customer_id LEFT JOIN sums s ON p.customer_id = s.customer_id
+GROUP BY p.person_id
+""")

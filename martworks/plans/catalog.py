@@ -349,7 +349,8 @@ def audit_close_run(
     pending = ledger.pending_files(t.landing_files, t.load_audit).select("path")
     objects = t.landing_files.join(pending, "path", "left_semi")
     if not objects.isEmpty():
-        load_run.batch_load_run(t.with_files(objects), out_root, _run_id(), run_time, close_time=close_time)
+        url = sinks.embedded_database_url(f"marts_{uuid.uuid4().hex}")
+        load_run.batch_load_run(t.with_files(objects), out_root, _run_id(), run_time, jdbc_url=url, close_time=close_time)
     return load_run.run_ledger(t, out_root).select(*ledger.LEDGER_COLUMNS)
 
 
@@ -386,6 +387,12 @@ def customer_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return graphs.customer_duplicate_groups(load_tables(spark, base_dir).shoppers)
 
 
+def customer_golden_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One record per person with merged contact details and the spend of all the person's ids."""
+    b = batch_of(spark, base_dir)
+    return graphs.customer_golden_records(b.tables.shoppers, runs.sums_of_known(b.fact, b.dims))
+
+
 def frequent_product_sets(spark: SparkSession, base_dir: str, min_support: float = baskets.MIN_SUPPORT) -> DataFrame:
     """Product sets bought together in at least a minimum share of baskets."""
     return baskets.frequent_product_sets(batch_of(spark, base_dir).known, min_support)
@@ -487,6 +494,11 @@ def mart_database_append(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish.mart_database_append(batch_of(spark, base_dir), url)
 
 
+def mart_file_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The incentive mart as its CSV, JSON and ORC files hold it."""
+    return publish.mart_file_export(batch_of(spark, base_dir), new_work_dir(spark, "mart_file_export"))
+
+
 def customer_mart_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cumulative customer-month totals merged run by run (runs = arrival days)."""
     return merge.customer_mart_merge(load_tables(spark, base_dir), new_work_dir(spark, "customer_mart_merge"))

@@ -22,6 +22,33 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+# What each export format needs so that a mart reads back as it was: blanks, quotes and nulls in text.
+EXPORT_OPTIONS = {
+    "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
+    "json": {},
+    "orc": {},
+}
+
+# What an empty text is read as from CSV files before it is made empty again.
+EMPTY_MARK = "\0"
+
+
+def export(df: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Replace the files of ``df`` under ``root`` in each export format; return what they hold, by format.
+
+    In CSV files a null is an empty cell and an empty text a pair of quotes.
+    """
+    back = {}
+    for name, options in EXPORT_OPTIONS.items():
+        df.write.mode("overwrite").format(name).options(**options).save(f"{root}/{name}")
+        # Spark's CSV reader takes a pair of quotes for a null too, unless it stands for some other text.
+        reader = df.sparkSession.read.format(name).options(**options, **({"emptyValue": EMPTY_MARK} if name == "csv" else {}))
+        rows = reader.schema(df.schema).load(f"{root}/{name}")
+        texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)] if name == "csv" else []
+        back[name] = rows.withColumns({c: F.when(F.col(c) != EMPTY_MARK, F.col(c)).when(F.col(c).isNotNull(), "") for c in texts})
+    return back
+
+
 def write_partitioned(df: DataFrame, path: str, keys: list[str] | tuple[str, ...], max_records_per_file: int = 5_000_000) -> None:
     """Replace the dataset at ``path`` with ``df`` partitioned by ``keys`` (in order).
 
