@@ -44,54 +44,59 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     A URL's captures are cut into hours; only the latest response of each hour
     meets in one window, so a URL may have any number of captures. A null URL
     or time has no earlier response; of responses at one time the one with the
-    largest id counts. Columns with the new names are replaced.
+    largest id counts. Null headers are none; a null kind is a revisit.
+    Columns with the new names are replaced.
     """
     new = ("outcome", "source_id", "merged_headers")
-    kept = [c for c in captures.columns if c not in new]
-    full = F.col("kind") == "response"
-    micros = F.unix_micros(F.col("captured_at").cast("timestamp"))
-    slim = captures.select(
-        *kept,
-        canonical_url(F.col("url")).alias("_url"),
-        micros.alias("_at"),
-        F.expr(f"unix_micros(cast(captured_at as timestamp)) div {PERIOD_SECONDS * 1_000_000}").alias("_period"),
+    kept = [c for c in captures.columns if c.lower() not in new]
+    at = captures["captured_at"].cast("timestamp")
+    held = captures.select(
+        F.struct(*(captures[c] for c in kept)).alias("row"),
+        captures["record_id"].alias("record_id"),
+        F.coalesce(captures["kind"] == "response", F.lit(False)).alias("full"),
+        canonical_url(captures["url"]).alias("page"),
+        F.unix_micros(at).alias("at"),
+        F.floor(F.unix_seconds(at) / PERIOD_SECONDS).alias("period"),
+        captures["headers"].alias("own"),
+        captures["payload_digest"].alias("digest"),
     )
-    found = F.when(full, F.struct("_at", "record_id"))
-    keyed = slim.select("record_id", "kind", "_url", "_at", "_period").where("_url is not null and _at is not null")
-    within = Window.partitionBy("_url", "_period").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
-    before = Window.partitionBy("_url").orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+    found = F.when(F.col("full"), F.struct("at", "record_id"))
+    keyed = held.select("record_id", "full", "page", "at", "period").where("page is not null and at is not null")
+    within = Window.partitionBy("page", "period").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("page").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        keyed.groupBy("_url", "_period")
+        keyed.groupBy("page", "period")
         .agg(F.max(found).alias("latest"))
-        .select("_url", "_period", F.max("latest").over(before).alias("carried"))
+        .select("page", "period", F.max("latest").over(before).alias("carried"))
     )
     sources = (
         keyed.withColumn("near", F.max(found).over(within))
-        .where(~full)
-        .join(carried, ["_url", "_period"])
+        .where(~F.col("full"))
+        .join(carried, ["page", "period"])
         .select("record_id", F.coalesce("near", "carried")["record_id"].alias("source_id"))
+        .where("source_id is not null")
         .dropDuplicates(["record_id"])
     )
-    stored = captures.where(full).select(
-        F.col("record_id").alias("source_id"), F.col("headers").alias("_stored"), F.col("payload_digest").alias("_digest")
+    no_headers = F.array().cast(captures.schema["headers"].dataType)
+    stored = held.where("full").select(
+        F.col("record_id").alias("source_id"), F.coalesce("own", no_headers).alias("stored"), F.col("digest").alias("stored_digest")
     ).dropDuplicates(["source_id"])
-    resolved = captures.select(*kept).join(sources, "record_id", "left").join(stored, "source_id", "left")
-    etag, modified = header("headers", "etag"), header("headers", "last-modified")
+    # Full responses need no source: only revisits are joined, each by its own id.
+    revisits = held.where(~F.col("full")).join(sources.join(stored, "source_id"), "record_id", "left")
+    etag, modified = header("own", "etag"), header("own", "last-modified")
     weak = lambda tag: F.regexp_replace(tag, "^W/", "")
     same = (
-        F.when(etag.isNotNull(), weak(etag) == weak(header("_stored", "etag")))
-        .when(modified.isNotNull(), modified == header("_stored", "last-modified"))
-        .otherwise(F.col("payload_digest") == F.col("_digest"))
+        F.when(etag.isNotNull(), weak(etag) == weak(header("stored", "etag")))
+        .when(modified.isNotNull(), modified == header("stored", "last-modified"))
+        .otherwise(F.col("digest") == F.col("stored_digest"))
     )
-    outcome = (
-        F.when(full, "full").when(F.col("source_id").isNull(), "no response").when(same, "resolved").otherwise("changed")
-    )
-    updates = F.filter("headers", lambda h: ~F.lower(h["name"]).isin(*NOT_UPDATED))
+    outcome = F.when(F.col("source_id").isNull(), "no response").when(same, "resolved").otherwise("changed")
+    updates = F.filter(F.coalesce("own", no_headers), lambda h: ~F.lower(h["name"]).isin(*NOT_UPDATED))
     names = F.transform(updates, lambda h: F.lower(h["name"]))
-    merged = F.concat(F.filter("_stored", lambda h: ~F.array_contains(names, F.lower(h["name"]))), updates)
-    return resolved.withColumn("outcome", outcome).select(
-        *kept,
-        "outcome",
-        F.when(full, F.col("record_id")).when(F.col("outcome") == "resolved", F.col("source_id")).alias("source_id"),
-        F.when(F.col("outcome") == "resolved", merged).otherwise(F.col("headers")).alias("merged_headers"),
+    merged = F.concat(F.filter("stored", lambda h: ~F.array_contains(names, F.lower(h["name"]))), updates)
+    resolved = F.col("outcome") == "resolved"
+    answered = revisits.withColumn("outcome", outcome).select(
+        "row", "outcome", F.when(resolved, F.col("source_id")).alias("source_id"), F.when(resolved, merged).otherwise(F.col("own")).alias("merged_headers")
     )
+    whole = held.where("full").select("row", F.lit("full").alias("outcome"), F.col("record_id").alias("source_id"), F.col("own").alias("merged_headers"))
+    return answered.union(whole).select(*(F.col("row")[c].alias(c) for c in kept), *new)

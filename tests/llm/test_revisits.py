@@ -23,3 +23,23 @@ def test_revisits_take_the_latest_earlier_response(spark):
     }
     assert sorted(map(tuple, found[3].merged_headers)) == [("Content-Length", "9"), ("ETag", "1"), ("age", "7")]
     assert resolve_revisits(spark.createDataFrame([], kinds)).count() == 0
+
+
+def test_null_headers_repeated_records_and_clashing_names(spark):
+    kinds = "record_id long, url string, captured_at string, kind string, headers array<struct<name:string,value:string>>, payload_digest string, _url string, page string, own int"
+    page, stored = "https://a.example/x", [("ETag", "1"), ("Age", "2")]
+    rows = [
+        (1, page, "2024-01-01 00:00:00", "response", stored, "p", "u", "v", 1),
+        (1, page, "2024-01-01 00:00:00", "response", stored, "p", "u", "v", 1),
+        (2, page, "2024-01-02 00:00:00", "revisit", None, "p", "u", "v", 2),
+        (2, page, "2024-01-02 00:00:00", "revisit", None, "p", "u", "v", 2),
+        (3, page, "2024-01-03 00:00:00", "response", None, "q", None, None, None),
+        (4, page, "2024-01-04 00:00:00", None, [("Age", "5")], "q", "u", "v", 4),
+        (5, page, "2024-01-05 00:00:00", "revisit", None, None, "u", "v", 5),
+    ]
+    found = resolve_revisits(spark.createDataFrame(rows, kinds)).orderBy("record_id").collect()
+    assert [(r.record_id, r.outcome, r.source_id, r.merged_headers and [tuple(h) for h in r.merged_headers]) for r in found] == [
+        (1, "full", 1, stored), (1, "full", 1, stored), (2, "resolved", 1, stored), (2, "resolved", 1, stored),
+        (3, "full", 3, None), (4, "resolved", 3, [("Age", "5")]), (5, "changed", None, None),
+    ]
+    assert [(r._url, r.page, r.own) for r in found] == [("u", "v", 1)] * 2 + [("u", "v", 2)] * 2 + [(None, None, None), ("u", "v", 4), ("u", "v", 5)]
