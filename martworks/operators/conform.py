@@ -19,7 +19,7 @@ from martworks.functions.cells import (
     parse_whole_cell,
 )
 from martworks.operators.gates import accepted_objects, extra_names
-from martworks.operators.sizing import MANIFEST_BROADCAST_ROWS, broadcast_if_bounded, spread_if_underpartitioned
+from martworks.operators.sizing import MANIFEST_BROADCAST_ROWS, broadcast_if_bounded
 
 # Raw cells checked by type and the parser each one goes through.
 TYPED_CELL_PARSERS = {
@@ -55,7 +55,7 @@ def accepted_lines(lines: DataFrame, files: DataFrame, broadcast_listing: bool |
         accepted = broadcast_if_bounded(accepted, MANIFEST_BROADCAST_ROWS)
     elif broadcast_listing:
         accepted = F.broadcast(accepted)
-    return spread_if_underpartitioned(lines).join(accepted, "path")
+    return lines.join(accepted, "path")
 
 
 def folded_extras(lines: DataFrame):

@@ -46,19 +46,3 @@ def row_counts_at_most(frames: dict[str, DataFrame], max_rows: int) -> dict[str,
         union = union.unionByName(p)
     counts = {r["_name"]: r["n"] for r in union.groupBy("_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     return {name: counts.get(name, 0) <= max_rows for name in frames}
-
-
-def spread_if_underpartitioned(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
-
-    A Parquet row group cannot be split, so a table stored as a few large
-    row groups is read by a few tasks only; spreading it lets the parsing
-    that follows use every core. Inputs that already have enough splits
-    (any large table) are returned unchanged, so no shuffle is added there.
-    """
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

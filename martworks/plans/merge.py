@@ -2,8 +2,8 @@
 
 A run loads the objects that arrived on one day, so a month that spans several
 runs has several partial totals. Each run's totals are kept in a log, one
-folder per run. Merging rewrites the months that new runs touch from
-the log, once for all of them, so a run that is merged again, after a stop or because more objects
+folder per run. Runs are merged one after another in day order, and each
+rewrites only the months that it touches from the log, so a run that is merged again, after a stop or because more objects
 arrived on its day, replaces its own share and is never counted twice. The
 objects merged so far are recorded beside the mart; a day without new ones is
 skipped.
@@ -53,17 +53,20 @@ def customer_mart_merge(tables: SalesTables, mart_root: str) -> DataFrame:
     fresh = objects.select("run_day", "path")
     if sinks.path_exists(spark, applied):
         fresh = fresh.join(spark.read.schema("path string, run_day date").parquet(applied), "path", "left_anti")
-    days = [r[0] for r in fresh.select("run_day").distinct().collect()]
+    days = sorted(r[0] for r in fresh.select("run_day").distinct().collect())
     if days:
         pending = objects.where(F.col("run_day").isin(days))
         totals = run_totals(tables.with_files(pending.drop("run_day")))
         keyed = totals.withColumn("month", F.coalesce("sales_date_month", F.lit(NO_MONTH)))
         _replace_folders(keyed.repartition("run_day"), log, "run_day")
         logged = spark.read.schema(LOG).parquet(log)
-        touched = logged.where(F.col("run_day").isin(days)).select("month").distinct().collect()
-        if touched:
-            _merge_months(logged, [r[0] for r in touched], mart)
-        _replace_folders(pending.select("path", "run_day"), applied, "run_day")
+        months = logged.where(F.col("run_day").isin(days)).groupBy("run_day").agg(F.collect_set("month").alias("months"))
+        touched = {r.run_day: r.months for r in months.collect()}
+        for i, day in enumerate(days):
+            if day in touched:
+                to_come = F.col("run_day").isin(days[i + 1 :]) if days[i + 1 :] else F.lit(False)
+                _merge_months(logged.where(~to_come), touched[day], mart)
+            _replace_folders(pending.where(F.col("run_day") == F.lit(day)).select("path", "run_day"), applied, "run_day")
     if not sinks.path_exists(spark, mart):
         return spark.createDataFrame([], CUMULATIVE)
     return spark.read.schema(f"{CUMULATIVE}, month string").parquet(mart).drop("month")

@@ -34,13 +34,15 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Job outputs that must survive an executor loss (checkpoints, snapshots,
-    streaming state) go under this folder. Only when the setting is absent,
-    as in a single-machine session, a fresh folder is made and registered.
+    streaming state) go under this folder. When the setting is absent, a
+    single-machine session gets a fresh folder; on a cluster that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="martworks-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
