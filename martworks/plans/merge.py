@@ -2,16 +2,20 @@
 
 A run loads the objects that arrived on one day, so a month that spans several
 runs has several partial totals. Each run's totals are kept in a log, one
-folder per run. Runs are merged one after another in day order, and each
-rewrites only the months that it touches from the log, so a run that is merged again, after a stop or because more objects
-arrived on its day, replaces its own share and is never counted twice. The
-objects merged so far are recorded beside the mart; a day without new ones is
-skipped.
+folder per run. The mart has a folder per run too: the true totals, after that
+run, of the customers and months that the run has sales of. The last row of a
+customer and month is the current one. All runs that have new objects are
+merged in one go, and the later ones with them, so a run that is merged again,
+after a stop or because more objects arrived on its day, replaces its own share
+and is never counted twice. The objects merged so far are recorded beside the
+mart; a day without new ones is skipped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martworks.contract import MONEY
@@ -25,6 +29,7 @@ from martworks.sources.tables import SalesTables
 # Folder name of the totals without a month.
 NO_MONTH = "none"
 CUMULATIVE = "customer_id bigint, sales_date_month string, total_sales decimal(18,2), runs bigint, last_run_day date"
+CUMULATIVE_COLUMNS = tuple(c.split()[0] for c in CUMULATIVE.split(", "))
 LOG = "customer_id bigint, sales_date_month string, total_sales decimal(18,2), month string, run_day date"
 
 
@@ -42,7 +47,8 @@ def run_totals(tables: SalesTables) -> DataFrame:
 
 def _replace_folders(df: DataFrame, path: str, *keys: str) -> None:
     """Write ``df`` by folders of ``keys``, replacing those it has rows for and no others."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+    dealt = df.hint("rebalance", *keys)
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
 
 
 def customer_mart_merge(tables: SalesTables, mart_root: str) -> DataFrame:
@@ -58,30 +64,26 @@ def customer_mart_merge(tables: SalesTables, mart_root: str) -> DataFrame:
         pending = objects.where(F.col("run_day").isin(days))
         totals = run_totals(tables.with_files(pending.drop("run_day")))
         keyed = totals.withColumn("month", F.coalesce("sales_date_month", F.lit(NO_MONTH)))
-        _replace_folders(keyed.repartition("run_day"), log, "run_day")
-        logged = spark.read.schema(LOG).parquet(log)
-        months = logged.where(F.col("run_day").isin(days)).groupBy("run_day").agg(F.collect_set("month").alias("months"))
-        touched = {r.run_day: r.months for r in months.collect()}
-        for i, day in enumerate(days):
-            if day in touched:
-                to_come = F.col("run_day").isin(days[i + 1 :]) if days[i + 1 :] else F.lit(False)
-                _merge_months(logged.where(~to_come), touched[day], mart)
-            _replace_folders(pending.where(F.col("run_day") == F.lit(day)).select("path", "run_day"), applied, "run_day")
+        _replace_folders(keyed, log, "run_day")
+        _replace_folders(_after_each_run(spark.read.schema(LOG).parquet(log), days[0]), mart, "run_day")
+        _replace_folders(pending.select("path", "run_day"), applied, "run_day")
     if not sinks.path_exists(spark, mart):
         return spark.createDataFrame([], CUMULATIVE)
-    return spark.read.schema(f"{CUMULATIVE}, month string").parquet(mart).drop("month")
+    merged = spark.read.schema(f"{CUMULATIVE}, run_day date").parquet(mart)
+    current = F.max_by(F.struct(*CUMULATIVE_COLUMNS), "last_run_day").alias("current")
+    return merged.groupBy("customer_id", "sales_date_month").agg(current).select("current.*")
 
 
-def _merge_months(runs: DataFrame, months: list[str], mart: str) -> None:
-    """Rewrite these months of the mart from the totals of all runs."""
-    merged = (
-        runs.where(F.col("month").isin(months))
-        .groupBy("month", "customer_id")
-        .agg(
-            F.first("sales_date_month").alias("sales_date_month"),
-            F.sum("total_sales").cast(MONEY).alias("total_sales"),
-            F.count(F.lit(1)).alias("runs"),
-            F.max("run_day").alias("last_run_day"),
-        )
+def _after_each_run(runs: DataFrame, first_day: dt.date) -> DataFrame:
+    """What each run from ``first_day`` on merges: the totals that its customers and months have after it."""
+    months = runs.where(F.col("run_day") >= F.lit(first_day)).select("month").distinct()
+    so_far = Window.partitionBy("customer_id", "month").orderBy("run_day")
+    merged = runs.join(months, "month", "left_semi").select(
+        "customer_id",
+        "sales_date_month",
+        F.sum("total_sales").over(so_far).cast(MONEY).alias("total_sales"),
+        F.count(F.lit(1)).over(so_far).alias("runs"),
+        F.col("run_day").alias("last_run_day"),
+        "run_day",
     )
-    _replace_folders(merged, mart, "month")
+    return merged.where(F.col("run_day") >= F.lit(first_day))

@@ -33,3 +33,20 @@ def test_objects_that_arrive_after_their_day_was_merged(spark, data_root, scratc
         expected[r.customer_id, r.sales_date_month] = (runs + 1, max(last, r.run_day), total)
     got = {(r.customer_id, r.sales_date_month): (r.runs, r.last_run_day, r.total_sales) for r in merge.customer_mart_merge(tables, scratch).collect()}
     assert got == expected and len(rows) == len(expected)
+
+
+def test_many_runs_take_no_more_jobs_than_two(spark, data_root, tmp_path):
+    tables = load_tables(spark, os.path.join(data_root, "sf0.001"))
+
+    def jobs(days: int) -> int:  # the days of arrival are made up
+        arrival = F.timestamp_seconds(F.lit(1714550400) + F.crc32("path") % days * 86400)
+        moved = tables.with_files(tables.landing_files.withColumn("modified_at", arrival))
+        group = f"merge-{days}"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            merge.customer_mart_merge(moved, str(tmp_path / group))
+            return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    assert jobs(40) <= jobs(2) + 10
