@@ -109,3 +109,19 @@ def test_waiting_lines_are_published_once_in_any_repeated_run(spark, scratch):
     known[days[0]] = [1, 2]  # the table has grown before the first run is repeated
     run(days[0])
     assert result() == (waited, [{1: 6.0, 2: 6.0}, {121: 12.0}])
+
+
+def test_a_backlog_of_runs_is_published_as_one_by_one(spark, scratch):
+    days = [dt.date(2023, 5, d) for d in (1, 2, 3)]
+    names = [f"{d}/x.csv" for d in days]
+    files = [file_row(p, modified_at=dt.datetime.combine(d, dt.time(9))) for p, d in zip(names, days)]
+    rows = [line(p, n, str(c), "121", "2023-05-01", "2", f"{c}.00") for p in names for n, c in enumerate((1, 2, 7), start=2)]
+    t = tables(spark, files, rows)
+    lines = placed_lines(runs.fact_by_run(t), runs.dimensions_of(t)).withColumn("sales_month", month_key("sales_date"))
+    customers = spark.createDataFrame([(1, None), (2, days[1]), (7, dt.date(2023, 6, 1))], "customer_id long, known_from date")
+    for published in (days, days, days[1:]):  # repeated runs change nothing
+        replay.publish_runs(lines.where(F.col("run_day").isin(*published)), customers, published, scratch)
+        waited = sorted((r.run_day, r.customer_id, r.published_day) for r in replay.waiting_report(spark, scratch).collect())
+        assert waited == [(days[0], 2, days[1]), *((d, 7, None) for d in days)]
+        marts = [{r[0]: float(r.total_sales) for r in replay.summary_mart(spark, scratch, k).collect()} for k in (replay.CUSTOMER_MONTH, replay.SELLER_MONTH)]
+        assert marts == [{1: 3.0, 2: 6.0}, {121: 9.0}]
