exact_duplicate_lines: group only lines that can repeat by their text

Symptom: exact_duplicate_lines spilled, as each scan task kept the full text and path of nearly every line while looking for repeats.
Evidence: On 7.2 million lines with 1.5 GB executors, 926 MB went to disk in spills, all in the two stages that group by nine text columns; with 3 GB executors the largest task held 386 MB.
Fix: Count lines by a 64-bit digest of their cells first, and group by text only the lines whose digest repeats; the text still decides what is equal.
Effect: at 1 GB of input CPU 1141 -> 854 s, shuffle 8.62 -> 6.45 GB, spill 3.05 -> 0.00 GB, read 0.72 -> 1.43 GB, longest task 40 -> 20 s, peak JVM execution memory of a task 1477 -> 537 MB; at 6 GB of input CPU 6053 -> 3936 s, shuffle 53.64 -> 41.15 GB, spill 22.73 -> 0.00 GB, read 4.29 -> 8.58 GB, longest task 49 -> 28 s, peak JVM execution memory of a task 1215 -> 539 MB; with hot keys, at 1 GB of input CPU 1113 -> 832 s, shuffle 8.68 -> 6.22 GB, spill 3.00 -> 0.00 GB, read 0.70 -> 1.41 GB, longest task 44 -> 22 s, peak JVM execution memory of a task 1477 -> 537 MB.

@@ -126,10 +126,18 @@ def bad_value_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Raw mandatory-cell combinations that occur on more than one accepted line."""
-    raw = accepted_lines(lines, files)
+    """Raw mandatory-cell combinations that occur on more than one accepted line.
+
+    Few lines repeat, so lines are first counted by a short digest of their
+    cells, and only those whose digest repeats are grouped by the cells
+    themselves. Unlike lines that share a digest are told apart there.
+    """
+    raw = accepted_lines(lines, files).select("path", *MANDATORY_COLUMNS, F.xxhash64(*MANDATORY_COLUMNS).alias("digest"))
+    repeated = raw.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("digest")
+    # A hash join builds on the few repeated digests; a merge join would sort all lines.
     return (
-        raw.groupBy(*MANDATORY_COLUMNS)
+        raw.join(repeated.hint("shuffle_hash"), "digest", "left_semi")
+        .groupBy(*MANDATORY_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct("path").alias("files"))
         .where(F.col("copies") > 1)
     )

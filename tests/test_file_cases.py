@@ -105,3 +105,23 @@ def test_header_only_file_has_no_rows(spark):
     t = tables(spark, _files(spark), _lines())
     rows = conform.conform_sales_rows(t.landed_sales, t.landing_files).where("path = 'in/a/header_only.csv'").count()
     assert rows == 0
+
+
+def test_repeated_lines_are_equal_as_text_and_null_equals_null(spark):
+    sale = lambda path, n, **cells: line(path, n, **({"customer_id": "1", "store_id": "121", "sales_date": "2023-05-01", "sales_person_id": "2", "total_cost": "5.00"} | cells))
+    empty = dict.fromkeys(("customer_id", "store_id", "sales_date", "sales_person_id", "total_cost", "product", "price", "quantity"))
+    rows = [
+        sale("a/x.csv", 2), sale("a/x.csv", 3), sale("b/x.csv", 2),
+        sale("a/x.csv", 4, customer_id=" 1"), sale("a/x.csv", 5, product="SOAP"),  # equal but for a blank or case
+        sale("a/x.csv", 6, store_id=None), sale("b/x.csv", 3, store_id=None),
+        sale("a/x.csv", 7, store_id=""), sale("a/x.csv", 8, customer_id="121", store_id=None),
+        sale("a/x.csv", 9, **empty), sale("a/x.csv", 10, **empty),
+        sale("c/x.txt", 2), sale("c/x.txt", 3, quantity="9"), sale("c/x.txt", 4, quantity="9"),  # not accepted
+    ]
+    t = tables(spark, [file_row("a/x.csv"), file_row("b/x.csv"), file_row("c/x.txt")], rows)
+    found = conform.exact_duplicate_lines(t.landed_sales, t.landing_files).collect()
+    assert {(r.customer_id, r.store_id, r.product_name): (r.copies, r.files) for r in found} == {
+        ("1", "121", "Soap"): (3, 2),
+        ("1", None, "Soap"): (2, 2),
+        (None, None, None): (2, 1),
+    }

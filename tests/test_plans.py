@@ -41,3 +41,11 @@ def test_top_k_window_is_limited_before_the_shuffle(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     df = catalog.top_customers_per_month(spark, base)
     assert "WindowGroupLimit" in df._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_only_lines_whose_digest_repeats_are_grouped_by_their_text(spark, data_root):
+    plan = _plan(catalog.exact_duplicate_lines(spark, os.path.join(data_root, "sf0.001")))
+    first = [step for step in plan.splitlines() if "HashAggregate(" in step and "partial_count(1)" in step]
+    assert len(first) == 2  # by text, over the join, and by digest
+    assert "ShuffledHashJoin [digest" in plan and "LeftSemi, BuildRight" in plan
+    assert "keys=[digest" in first[1] and "product_name" not in first[1]
