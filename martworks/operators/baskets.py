@@ -54,28 +54,35 @@ def frequent_product_sets(known: DataFrame, min_support: float = MIN_SUPPORT) ->
     )
 
 
-def item_cooccurrence(basket_items: DataFrame, min_baskets: int) -> DataFrame:
+def item_cooccurrence(basket_items: DataFrame, min_baskets: int, totals: bool = False) -> DataFrame:
     """(item_a, item_b, together) for item pairs held together by at least ``min_baskets`` baskets.
 
     Each item of a sorted basket is paired with those after it, and tasks add
-    up their own pairs before the shuffle.
+    up their own pairs before the shuffle. A NULL ends each basket, so the same
+    pass counts single items and baskets: with ``totals``, the row (item, NULL)
+    tells how many baskets hold the item, and (NULL, NULL) how many there are.
     """
-    held = basket_items.select(F.array_sort("items").alias("items"))
-    first = held.select("items", F.posexplode("items").alias("at", "item_a"))
+    held = basket_items.select(F.concat(F.array_sort("items"), F.array(F.lit(None))).alias("items"))
+    first = held.select("items", F.posexplode_outer("items").alias("at", "item_a"))
     later = F.slice("items", F.col("at") + 2, F.size("items"))
-    pairs = first.select("item_a", F.explode(later).alias("item_b")).groupBy("item_a", "item_b")
-    return pairs.agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= min_baskets)
+    pairs = first.select("item_a", F.explode_outer(later).alias("item_b")).groupBy("item_a", "item_b")
+    kept = F.col("item_b").isNotNull() & (F.col("together") >= min_baskets)
+    if totals:
+        kept = kept | F.col("item_b").isNull()
+    return pairs.agg(F.count(F.lit(1)).alias("together")).where(kept)
 
 
 def product_affinity_pairs(known: DataFrame, min_baskets: int = MIN_PAIR_BASKETS) -> DataFrame:
     """Unordered product pairs sharing at least ``min_baskets`` baskets, with lift."""
+    # Stored, so that no task builds baskets and counts pairs at the same time.
     b = baskets(known).select("items").persist(StorageLevel.MEMORY_AND_DISK)
-    total = b.count()
-    singles = b.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
-    pairs = item_cooccurrence(b, min_baskets)
-    a = singles.select(F.col("item").alias("item_a"), F.col("n").alias("baskets_a"))
-    c = singles.select(F.col("item").alias("item_b"), F.col("n").alias("baskets_b"))
-    return pairs.join(a, "item_a").join(c, "item_b").select(
+    counts = item_cooccurrence(b, min_baskets, totals=True).persist(StorageLevel.MEMORY_AND_DISK)
+    total = sum(r["together"] for r in counts.where(F.col("item_a").isNull()).collect())
+    b.unpersist()
+    singles = counts.where(F.col("item_a").isNotNull() & F.col("item_b").isNull())
+    a = singles.select("item_a", F.col("together").alias("baskets_a"))
+    c = singles.select(F.col("item_a").alias("item_b"), F.col("together").alias("baskets_b"))
+    return counts.where(F.col("item_b").isNotNull()).join(a, "item_a").join(c, "item_b").select(
         "item_a",
         "item_b",
         "together",

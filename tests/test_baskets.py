@@ -1,5 +1,6 @@
 """Frequent product sets and pairs against an exhaustive count over small baskets."""
 
+import datetime as dt
 import itertools
 import math
 import os
@@ -52,6 +53,22 @@ def test_pair_counts_of_large_and_small_baskets(spark):
     assert got == {p: n for p, n in counts.items() if n >= 2}
 
 
+def test_one_pass_counts_pairs_items_and_baskets(spark):
+    # Made-up baskets; "c" is never held twice, yet its own count is kept.
+    df = spark.createDataFrame([(["b", "a"],), (["a", "b", "c"],), (["a"],)], "items array<string>")
+    got = {(r.item_a, r.item_b): r.together for r in baskets.item_cooccurrence(df, 2, totals=True).collect()}
+    assert got == {("a", "b"): 2, ("a", None): 3, ("b", None): 2, ("c", None): 1, (None, None): 3}
+
+
+def test_pairs_of_repeated_and_unreadable_lines(spark):
+    # Made-up lines: a repeated line counts once, one without a date or product belongs to no basket.
+    rows = [(c, 1, dt.date(2023, 5, 1), p) for c in (1, 2) for p in ("Soap", " soap", "Tea")]
+    rows += [(3, 1, dt.date(2023, 5, 1), "Tea"), (4, 1, None, "Tea"), (5, 1, dt.date(2023, 5, 1), None)]
+    known = spark.createDataFrame(rows, "customer_id long, store_id long, sales_date date, product_name string")
+    assert [tuple(r) for r in baskets.product_affinity_pairs(known, 2).collect()] == [("soap", "tea", 2, 2, 3, 1.0)]
+    assert baskets.product_affinity_pairs(known.limit(0), 2).collect() == []
+
+
 def test_association_rules_match_set_counts(spark, data_root):
     known = SalesBatch(load_tables(spark, os.path.join(data_root, "sf0.001"))).known
     bs = _baskets(known)
