@@ -63,6 +63,20 @@ def test_archiving_again_changes_nothing(spark, data_root, scratch):
     assert oracle.diff(oracle.rows_of_spark(runs.totals_from_archive(again, scratch)), first) == ""
 
 
+def test_months_of_all_runs_and_lines_without_a_date(spark, scratch):
+    files = [file_row(f"{d}/x.csv", modified_at=T0 + dt.timedelta(days=d)) for d in (0, 1)]
+    dates = ("2023-12-31", "2024-01-01", "2024-01-31", "2023-02-30", None)
+    rows = [line(f"{d}/x.csv", n, "1", "121", date, "2", "5.00") for d in (0, 1) for n, date in enumerate(dates[d:], start=2)]
+    found = runs.totals_from_archive(tables(spark, files, rows), scratch)
+    want = {("2023-12", 5, 1), ("2024-01", 20, 2), (None, 20, 2)}
+    for mart in (runs.CUSTOMER_MART, runs.SALES_TEAM_MART):
+        assert {(r.sales_month, int(r.total_sales), r.runs) for r in found.where(F.col("mart") == mart).collect()} == want
+    assert {r.run_id for r in spark.read.parquet(scratch).select("run_id").collect()} == {"run-2023-05-01", "run-2023-05-02"}
+    # Lines are summed by a date; only the results' months are written out as text.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [step for step in plan.splitlines() if "total_cost" in step and "date_format" in step]
+
+
 def test_copies_are_told_from_changed_files(spark):
     day = lambda n: T0 + dt.timedelta(days=n)
     names = [("a/x.csv", 3), ("b/x.csv", 1), ("c/x.csv", 1), ("d/x.csv", 0), ("e/x.csv", 2), ("f/y.csv", 0)]
